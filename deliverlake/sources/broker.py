@@ -85,6 +85,12 @@ def captured_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
+def single_file_glob(path: str) -> str:
+    """A glob that matches exactly one file (the file source watches folders and globs only)."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def captured_stream(
     spark: SparkSession,
     path: str,
@@ -92,9 +98,13 @@ def captured_stream(
 ) -> DataFrame:
     """Captured broker records as a stream that processes every file from the earliest.
 
-    Files that appear later in ``path`` are picked up by later micro-batches.
-    ``max_files_per_trigger`` bounds a micro-batch, like ``maxOffsetsPerTrigger``.
+    ``path`` is a folder (or glob) of record files; files that appear later
+    are picked up by later micro-batches. A path ending in ``.parquet`` is
+    taken as one file. ``max_files_per_trigger`` bounds a micro-batch, like
+    ``maxOffsetsPerTrigger`` does for Kafka.
     """
+    if path.rstrip("/").endswith(".parquet"):
+        path = single_file_glob(path)
     reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from deliverlake.functions.events import RECORD_COORDINATES, landed_projection, parse_topic
 from deliverlake.topics import CALENDAR_COLUMNS, TOPICS, topic_schema
@@ -39,27 +39,53 @@ def landed_schema(topic: str) -> StructType:
     """Schema of a landed table: the topic's fields, then the INT calendar columns."""
     schema = topic_schema(topic)
     for c in CALENDAR_COLUMNS:
-        schema = schema.add(c, "int")
+        schema = schema.add(c, IntegerType())
     return schema
 
 
 def drop_replays(records: DataFrame, replay_horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Streaming: one row per record coordinate within ``replay_horizon`` of broker time."""
+    """Streaming: one row per record coordinate within ``replay_horizon`` of broker time.
+
+    The broker-time watermark must be the last one declared before this call,
+    since the de-duplication keys its state expiry on it.
+    """
     return records.withWatermark("broker_time", replay_horizon).dropDuplicatesWithinWatermark(
         list(RECORD_COORDINATES)
     )
 
 
+def parsed_stream(
+    records: DataFrame,
+    topic: str,
+    lateness: str = LATENESS,
+    replay_horizon: str = REPLAY_HORIZON,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """One topic's parsed rows, replays dropped, with the event-time watermark declared.
+
+    Spark forbids declaring a watermark after a stateful operator, so the
+    event-time watermark on ``timestamp`` comes first and the broker-time one
+    used by the replay de-duplication second; the global watermark is the
+    smaller of the two. ``keep`` carries record columns along.
+    """
+    carried = tuple(dict.fromkeys((*RECORD_COORDINATES, "broker_time", *keep)))
+    parsed = parse_topic(records.where(F.col("topic") == F.lit(topic)), topic, keep=carried)
+    parsed = parsed.withWatermark("timestamp", lateness)
+    return drop_replays(parsed, replay_horizon)
+
+
 def landing_frame(
     records: DataFrame,
     topic: str,
     lateness: str = LATENESS,
     replay_horizon: str = REPLAY_HORIZON,
 ) -> DataFrame:
-    """The streaming frame of one topic's landed rows (not started)."""
-    recs = drop_replays(records.where(F.col("topic") == F.lit(topic)), replay_horizon)
-    rows = landed_projection(parse_topic(recs, topic), topic)
-    return rows.withWatermark("timestamp", lateness)
+    """The streaming frame of one topic's landed rows (not started).
+
+    No stateful operator depends on the event-time watermark, so late rows
+    are never dropped.
+    """
+    return landed_projection(parsed_stream(records, topic, lateness, replay_horizon), topic)
 
 
 def text_safe(df: DataFrame) -> DataFrame:
@@ -106,7 +132,35 @@ def start_landing(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start(table_path)
+    with single_stateful_operator(records.sparkSession):
+        return writer.start(table_path)
+
+
+class single_stateful_operator:
+    """Let a query declare two watermarks ahead of its only stateful operator.
+
+    Spark refuses a second watermark once queries may chain stateful
+    operators; a landing query has exactly one (the replay de-duplication),
+    so it starts with chaining switched off. A started query keeps the
+    settings it started with; the session's own value is restored after.
+    """
+
+    KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.KEY, None)
+        self.spark.conf.set(self.KEY, "false")
+        return self
+
+    def __exit__(self, *exc):
+        if self.before is None:
+            self.spark.conf.unset(self.KEY)
+        else:
+            self.spark.conf.set(self.KEY, self.before)
+        return False
 
 
 def read_landed(spark: SparkSession, table_path: str, topic: str) -> DataFrame:
