@@ -103,3 +103,26 @@ def courier_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     q = F.percentile_approx(speed, [0.5, 0.95], 1000)
     out = p.groupBy("partnerId").agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.max(speed).alias("max_speed"))
     return out.select("partnerId", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "max_speed")
+
+
+# --- reference SQL (DuckDB over views named after the tables) -----------------
+
+COURIER_DAILY_DISTANCE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM partner_location_events
+           WHERE partnerId IS NOT NULL AND "timestamp" IS NOT NULL
+             AND newLocation.lat IS NOT NULL AND newLocation.lon IS NOT NULL),
+     q AS (SELECT partnerId, "timestamp" AS ts,
+                  DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000.0) AS INTEGER) AS day,
+                  CAST(newLocation.lat AS DOUBLE) AS lat, CAST(newLocation.lon AS DOUBLE) AS lon
+           FROM p),
+     s AS (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+           FROM q WINDOW w AS (PARTITION BY partnerId, day ORDER BY ts, lat, lon))
+SELECT partnerId, day, count(*) AS pings,
+       sum(CASE WHEN plat IS NULL THEN 0.0 ELSE
+           2 * 6371.0 * asin(sqrt(least(1.0,
+               pow(sin(radians(lat - plat) / 2), 2)
+               + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) END) AS km,
+       min(ts) AS first_ping, max(ts) AS last_ping
+FROM s
+GROUP BY 1, 2
+"""

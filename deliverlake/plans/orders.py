@@ -168,3 +168,23 @@ def approx_distinct_customers_by_restaurant(spark: SparkSession, root: str) -> D
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customerId", 0.02).alias("customers"),
     )
+
+
+# --- reference SQL (DuckDB over views named after the tables) -----------------
+# Hours are taken from epoch microseconds so that no session zone is involved.
+
+ORDERS_BY_HOUR_SQL = """
+SELECT CAST(floor(((epoch_us("timestamp") // 1000000) % 86400) / 3600) AS INTEGER) AS hour,
+       count(*) AS orders
+FROM order_placed_events
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+ORDERS_TOP10_RESTAURANTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY orders DESC, restaurantId ASC NULLS FIRST) AS INTEGER) AS rank,
+       restaurantId, orders
+FROM (SELECT restaurantId, count(*) AS orders FROM order_placed_events GROUP BY 1)
+ORDER BY orders DESC, restaurantId ASC NULLS FIRST
+LIMIT 10
+"""

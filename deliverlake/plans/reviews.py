@@ -107,3 +107,17 @@ def repair_review_comments(spark: SparkSession, root: str, strict: bool = False)
     """Review comments with backslash-escaped bytes decoded and enclosing quotes stripped."""
     r = load_reviews(spark, root)
     return r.select("reviewId", "comment", repair_escaped_text(F.col("comment"), strict=strict).alias("repaired"))
+
+
+# --- reference SQL (DuckDB over views named after the tables) -----------------
+# DuckDB's corr() uses the rows where both values are present, as the query does.
+
+REVIEW_RATING_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS rating_a, '{b}' AS rating_b, "
+    f"CASE WHEN var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 "
+    f"AND var_samp(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0 "
+    f"THEN {'1.0' if a == b else f'corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE))'} END AS correlation "
+    f"FROM review_events"
+    for a in RATINGS
+    for b in RATINGS
+)

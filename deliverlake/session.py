@@ -8,6 +8,7 @@ object storage). Nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,17 @@ RUNS_FOLDER = "deliverlake-runs"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster it must be set. A local-mode session (tests, a laptop) with
+    none set gets a fresh folder under the system temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deliverlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
