@@ -82,7 +82,8 @@ def run_kafka_ingestion(spark: SparkSession, settings: IngestSettings) -> None:
     def records_for(topic: str) -> DataFrame:
         return kafka_stream(spark, settings.bootstrap_servers, [topic], settings.starting_offsets, settings.kafka_extra)
 
-    queries = start_topics(records_for, settings.layout, settings.topics, trigger=settings.trigger)
+    # Kafka hands each offset to a query once: no replay de-duplication, no state.
+    queries = start_topics(records_for, settings.layout, settings.topics, trigger=settings.trigger, replay_horizon=None)
     supervise(spark, queries)
 
 

@@ -11,14 +11,18 @@ on the event time -> append to ``<output>/<topic>`` partitioned by
   events are never dropped; they land in their own hour's folder.
 * Copies of one record (equal topic, partition and offset, as at-least-once
   capture produces) are dropped with ``dropDuplicatesWithinWatermark`` keyed
-  by the record's coordinates; its state only spans ``replay_horizon`` of
-  broker time, so it stays bounded however long the job runs.
+  by the record's coordinates. Its state spans ``replay_horizon`` of broker
+  time, the broker's retention (7 days): a record cannot be re-delivered
+  after it has left the broker, and captured files may arrive in any order
+  within that span without a record being taken for late. Kafka hands each
+  offset to a query once, so Kafka landings switch this step (and its
+  state) off with ``replay_horizon=None``.
 * Rows with a null ``timestamp`` are kept, under the null partition folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +35,7 @@ from deliverlake.topics import CALENDAR_COLUMNS, TOPICS, topic_schema
 
 DEFAULT_TRIGGER = "1 minute"
 LATENESS = "10 minutes"
-REPLAY_HORIZON = "1 hour"
+REPLAY_HORIZON = "7 days"
 FORMATS = ("parquet", "orc", "csv", "json")
 
 
@@ -58,7 +62,7 @@ def parsed_stream(
     records: DataFrame,
     topic: str,
     lateness: str = LATENESS,
-    replay_horizon: str = REPLAY_HORIZON,
+    replay_horizon: str | None = REPLAY_HORIZON,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One topic's parsed rows, replays dropped, with the event-time watermark declared.
@@ -66,19 +70,20 @@ def parsed_stream(
     Spark forbids declaring a watermark after a stateful operator, so the
     event-time watermark on ``timestamp`` comes first and the broker-time one
     used by the replay de-duplication second; the global watermark is the
-    smaller of the two. ``keep`` carries record columns along.
+    smaller of the two. ``replay_horizon=None`` skips the de-duplication.
+    ``keep`` carries record columns along.
     """
     carried = tuple(dict.fromkeys((*RECORD_COORDINATES, "broker_time", *keep)))
     parsed = parse_topic(records.where(F.col("topic") == F.lit(topic)), topic, keep=carried)
     parsed = parsed.withWatermark("timestamp", lateness)
-    return drop_replays(parsed, replay_horizon)
+    return parsed if replay_horizon is None else drop_replays(parsed, replay_horizon)
 
 
 def landing_frame(
     records: DataFrame,
     topic: str,
     lateness: str = LATENESS,
-    replay_horizon: str = REPLAY_HORIZON,
+    replay_horizon: str | None = REPLAY_HORIZON,
 ) -> DataFrame:
     """The streaming frame of one topic's landed rows (not started).
 
@@ -109,6 +114,7 @@ def start_landing(
     file_format: str = "parquet",
     partition_by: Sequence[str] = CALENDAR_COLUMNS,
     query_name: str | None = None,
+    replay_horizon: str | None = REPLAY_HORIZON,
 ) -> StreamingQuery:
     """Start the landing query of one topic and return it.
 
@@ -118,7 +124,7 @@ def start_landing(
     """
     if file_format not in FORMATS:
         raise ValueError(f"unsupported format {file_format!r}; use one of {FORMATS}")
-    frame = landing_frame(records, topic)
+    frame = landing_frame(records, topic, replay_horizon=replay_horizon)
     if file_format == "csv":
         frame = text_safe(frame)
     writer = (
@@ -183,12 +189,13 @@ class LandingLayout:
 
 
 def start_topics(
-    records_for: "callable",
+    records_for: Callable[[str], DataFrame],
     layout: LandingLayout,
     topics: Iterable[str] = TOPICS,
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     file_format: str = "parquet",
+    replay_horizon: str | None = REPLAY_HORIZON,
 ) -> dict[str, StreamingQuery]:
     """Start one landing query per topic; ``records_for(topic)`` gives its record stream.
 
@@ -207,6 +214,7 @@ def start_topics(
                 available_now=available_now,
                 file_format=file_format,
                 query_name=f"land_{t}",
+                replay_horizon=replay_horizon,
             )
     except Exception:
         stop_all(started.values())
