@@ -31,7 +31,9 @@ MAX_MINUTES = 180
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    v = current_orders(read_table(spark, root, "order_placed_events"))
+    v = current_orders(
+        read_table(spark, root, "order_placed_events"), ["restaurantId", "deliveryAddress", "deliveryPartnerID"]
+    )
     shops = current_entities(read_table(spark, root, "restaurant_created_events")).select(
         F.col("id").alias("restaurantId"), F.col("location").alias("shop"), F.col("avgPrepTime").alias("prep_minutes")
     )

@@ -27,7 +27,7 @@ DEFAULT_ZONES = 8
 
 def address_points(orders: DataFrame) -> DataFrame:
     """Current order versions with a usable delivery address, as km-scaled coordinates."""
-    v = current_orders(orders)
+    v = current_orders(orders, ["deliveryAddress"])
     lat, lon = F.col("deliveryAddress.lat"), F.col("deliveryAddress.lon")
     pts = v.where(lat.isNotNull() & lon.isNotNull() & (F.abs(lat) <= 90) & (F.abs(lon) <= 180))
     pts = pts.select("orderId", lat.alias("lat"), lon.alias("lon"))

@@ -40,11 +40,16 @@ def latest_by_key(
     return agg.select(*[F.col(f"_best._row.`{c}`").alias(c) for c in cols], *extra)
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
+def current_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current version of each order: latest ``timestamp`` (null oldest), ties to the larger ``totalAmount``.
 
-    Rows with a null ``orderId`` are dropped.
+    Rows with a null ``orderId`` are dropped. ``columns`` limits the columns
+    carried through the shuffle to those a query needs (the key and the
+    ordering columns are always kept); remaining ties are broken by them.
     """
+    if columns is not None:
+        keep = list(dict.fromkeys(["orderId", "timestamp", "totalAmount", *columns]))
+        orders = orders.select(*keep)
     return latest_by_key(orders, ["orderId"], [F.col("timestamp"), F.col("totalAmount")])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deliverlake.functions.geo import haversine_km
 from deliverlake.functions.time import epoch_seconds, utc_date
+from deliverlake.operators.merge import row_hash
 from deliverlake.operators.sequences import gap_sessions, with_previous
 from deliverlake.operators.versions import latest_by_key
 from deliverlake.sources.landed import read_table
@@ -25,6 +26,16 @@ def load_pings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, PINGS)
 
 
+def distinct_pings(pings: DataFrame, columns: list) -> DataFrame:
+    """``columns`` of the pings with exact repeated rows counted once.
+
+    Repeats are recognised by a 64-bit hash of the whole row, so only the
+    needed columns and the hash travel through the shuffle.
+    """
+    hashed = pings.select(*columns, row_hash(pings.columns).alias("_row"))
+    return hashed.dropDuplicates().drop("_row")
+
+
 def courier_latest_location(spark: SparkSession, root: str) -> DataFrame:
     """Each courier's latest ping: position, status, order and the number of pings seen."""
     p = load_pings(spark, root).where(
@@ -54,14 +65,16 @@ def courier_daily_distance(spark: SparkSession, root: str) -> DataFrame:
             & F.col("newLocation.lat").isNotNull()
             & F.col("newLocation.lon").isNotNull()
         )
-        .dropDuplicates()
-        .select(
+    )
+    p = distinct_pings(
+        p,
+        [
             "partnerId",
             "timestamp",
             utc_date("timestamp").alias("day"),
             F.col("newLocation.lat").cast("double").alias("lat"),
             F.col("newLocation.lon").cast("double").alias("lon"),
-        )
+        ],
     )
     paired = with_previous(
         p,
@@ -82,12 +95,8 @@ def courier_daily_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_shift_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Working sessions per courier: pings separated by quiet gaps of at least ``gap_seconds``."""
-    p = (
-        load_pings(spark, root)
-        .where(F.col("partnerId").isNotNull() & F.col("timestamp").isNotNull())
-        .dropDuplicates()
-        .select("partnerId", "timestamp", "orderId")
-    )
+    p = load_pings(spark, root).where(F.col("partnerId").isNotNull() & F.col("timestamp").isNotNull())
+    p = distinct_pings(p, ["partnerId", "timestamp", "orderId"])
     s = gap_sessions(p, key="partnerId", ts="timestamp", gap_seconds=gap_seconds)
     return s.groupBy("partnerId", "session_start").agg(
         F.max("timestamp").alias("last_ping"),

@@ -100,7 +100,7 @@ def orders_hourly_series(spark: SparkSession, root: str) -> DataFrame:
 
 def restaurant_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue and delivery fees per restaurant and UTC day, each order once."""
-    v = current_orders(load_orders(spark, root))
+    v = current_orders(load_orders(spark, root), ["restaurantId", "deliveryCost"])
     v = v.where(F.col("restaurantId").isNotNull() & F.col("timestamp").isNotNull())
     return v.groupBy("restaurantId", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -116,7 +116,7 @@ def normalised_text(c: str):
 
 def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of orders and revenue per payment method, spellings merged."""
-    v = current_orders(load_orders(spark, root))
+    v = current_orders(load_orders(spark, root), ["paymentMethod"])
     per = v.groupBy(normalised_text("paymentMethod").alias("method")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("totalAmount").alias("revenue")
     )
@@ -133,7 +133,7 @@ def item_list(c: str = "itemIds"):
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Orders and mean order value by the number of items in the basket."""
-    v = current_orders(load_orders(spark, root))
+    v = current_orders(load_orders(spark, root), ["itemIds"])
     items = F.size(item_list()).cast("int")
     sized = v.select(F.when(F.col("itemIds").isNotNull(), F.when(items >= 0, items)).alias("items"), "totalAmount")
     out = sized.groupBy("items").agg(F.count(F.lit(1)).alias("orders"), F.avg("totalAmount").alias("mean_amount"))
@@ -147,7 +147,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     then the minimum week over each customer's few rows, so even a customer
     with a huge share of orders costs one small window partition.
     """
-    v = current_orders(load_orders(spark, root)).where(
+    v = current_orders(load_orders(spark, root), ["customerId"]).where(
         F.col("customerId").isNotNull() & F.col("timestamp").isNotNull()
     )
     weekly = v.groupBy("customerId", utc_week_start("timestamp").alias("week")).agg(

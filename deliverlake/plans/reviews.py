@@ -90,7 +90,9 @@ def courier_rating_check(spark: SparkSession, root: str) -> DataFrame:
 
 def review_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per restaurant: orders flagged for review, how many got one, and unflagged reviews."""
-    v = current_orders(read_table(spark, root, "order_placed_events")).where(F.col("restaurantId").isNotNull())
+    v = current_orders(read_table(spark, root, "order_placed_events"), ["restaurantId", "reviewGenerated"]).where(
+        F.col("restaurantId").isNotNull()
+    )
     reviewed = load_reviews(spark, root).where(F.col("orderId").isNotNull()).select("orderId").distinct()
     j = v.join(reviewed.withColumn("reviewed", F.lit(True)), "orderId", "left")
     flagged = F.coalesce(F.col("reviewGenerated"), F.lit(False))
