@@ -84,9 +84,11 @@ def _all_null(topic: str, text: Column) -> Column:
     """True when the text parses to a row of nulls under the topic's schema.
 
     Serialising the parsed struct drops null fields, so an all-null row
-    serialises to ``{}``; the check costs one parse per record.
+    serialises to ``{}``; a null or empty text parses to no struct at all.
+    The check costs one parse per record.
     """
-    return F.to_json(F.from_json(text, topic_schema(topic))) == F.lit("{}")
+    serialised = F.to_json(F.from_json(text, topic_schema(topic)))
+    return F.coalesce(serialised == F.lit("{}"), F.lit(True))
 
 
 def quarantine_frame(records: DataFrame) -> DataFrame:
