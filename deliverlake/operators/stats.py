@@ -12,9 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deliverlake.operators.quantiles import interpolated_quantiles
+
 # Accuracy of the approximate quartiles in summaries: rank error at most n / 10000.
 SUMMARY_ACCURACY = 10000
 DENSITY_POINTS = 200
@@ -83,22 +86,6 @@ def summary_stats_by_label(
 # Histograms
 # ---------------------------------------------------------------------------
 
-def _auto_bin_count(n: Column, lo: Column, hi: Column, q1: Column, q3: Column) -> Column:
-    """Number of equal bins chosen from the data.
-
-    width = min(max(fd, sqrt_width / 2), sturges), with Freedman-Diaconis
-    fd = 2 IQR n^(-1/3), sqrt_width = R / sqrt(n) and Sturges R / (log2 n + 1);
-    the count is ceil(R / width), one bin for a constant column.
-    """
-    r = hi - lo
-    nd = n.cast("double")
-    fd = F.lit(2.0) * (q3 - q1) * F.pow(nd, F.lit(-1.0 / 3.0))
-    sqrt_half = r / F.sqrt(nd) / F.lit(2.0)
-    sturges = r / (F.log2(nd) + F.lit(1.0))
-    width = F.least(F.greatest(fd, sqrt_half), sturges)
-    return F.when(r > 0, F.ceil(r / width).cast("int")).otherwise(F.lit(1))
-
-
 def _bin_index(x: Column, lo: Column, step: Column, k: Column, r: Column) -> Column:
     """0-based bin of ``x`` among ``k`` equal bins starting at ``lo``.
 
@@ -159,26 +146,44 @@ def _values(df: DataFrame, column: str | Sequence[str], label: str | None) -> Da
     return long_df.where(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
+def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
+    """Number of equal bins chosen from the data (NumPy's ``auto`` rule, same arithmetic).
+
+    width = min(max(fd, sqrt_width / 2), sturges), with Freedman-Diaconis
+    fd = 2 IQR n^(-1/3), sqrt_width = R / sqrt(n) and Sturges R / (log2 n + 1);
+    the count is ceil(R / width), one bin for a constant column.
+    """
+    r = hi - lo
+    if r <= 0:
+        return 1
+    fd = 2.0 * (q3 - q1) * n ** (-1.0 / 3.0)
+    sqrt_half = r / np.sqrt(n) / 2.0
+    sturges = r / (np.log2(n) + 1.0)
+    width = min(max(fd, sqrt_half), sturges)
+    return int(np.ceil(r / width))
+
+
 def auto_histogram(df: DataFrame, column: str | Sequence[str], label: str | None = None) -> DataFrame:
-    """Equal-width bins whose number is chosen from the data (see ``_auto_bin_count``).
+    """Equal-width bins whose number is chosen from the data (see ``auto_bin_count``).
 
     Bins span [min, max], each half-open except the last, which is closed;
     empty bins are listed with 0 rows. A constant column gives one bin
     [min - 0.5, max + 0.5]; no values give no rows. With ``label`` set,
-    ``column`` is a list of measures histogrammed separately, one pass for all.
-    Quartiles for the bin width are exact and interpolated linearly; Spark
-    keeps one counter per distinct value for them, partially merged per task.
+    ``column`` is a list of measures histogrammed separately, in shared passes.
+    The quartiles behind the bin width are exact and linearly interpolated
+    (``deliverlake.operators.quantiles``); only one small row per measure
+    reaches the driver to size the bins.
     """
     vals = _values(df, column, label)
-    keys = [label or _ALL]
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.75)))
-    params = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"), q.alias("q")
+    key = label or _ALL
+    stats = interpolated_quantiles(vals, key, [0.25, 0.75])
+    rows = []
+    for name, (n, lo, hi, (q1, q3)) in stats.items():
+        k = auto_bin_count(n, lo, hi, q1, q3)
+        rows.append((name, float(lo), float(hi), float(hi - lo), k, float(hi - lo) / k))
+    params = df.sparkSession.createDataFrame(
+        rows, f"`{key}` string, lo double, hi double, r double, k int, step double"
     )
-    params = params.select(
-        *keys, "lo", "hi", (F.col("hi") - F.col("lo")).alias("r"),
-        _auto_bin_count(F.col("n"), F.col("lo"), F.col("hi"), F.col("q")[0], F.col("q")[1]).alias("k"),
-    ).withColumn("step", F.col("r") / F.col("k").cast("double"))
     return _histogram(vals, label, params, constant_pad=0.5)
 
 
