@@ -116,6 +116,32 @@ def courier_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB over views named after the tables) -----------------
 
+COURIER_LATEST_LOCATION_SQL = """
+WITH p AS (SELECT * FROM partner_location_events
+           WHERE partnerId IS NOT NULL AND "timestamp" IS NOT NULL AND newLocation IS NOT NULL),
+     c AS (SELECT partnerId, count(*) AS pings FROM p GROUP BY 1),
+     l AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY partnerId
+                                                     ORDER BY "timestamp" DESC, updateTime DESC NULLS LAST) = 1)
+SELECT l.partnerId, l."timestamp" AS seen_at, l.newLocation.lat AS lat, l.newLocation.lon AS lon,
+       l.status, l.orderId, c.pings
+FROM l JOIN c ON l.partnerId = c.partnerId
+"""
+
+COURIER_SHIFT_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM partner_location_events WHERE partnerId IS NOT NULL AND "timestamp" IS NOT NULL),
+     s AS (SELECT partnerId, "timestamp" AS ts, orderId,
+                  CASE WHEN lag("timestamp") OVER w IS NULL
+                         OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) >= 1800000000
+                       THEN 1 ELSE 0 END AS start
+           FROM p WINDOW w AS (PARTITION BY partnerId ORDER BY "timestamp")),
+     g AS (SELECT *, sum(start) OVER (PARTITION BY partnerId ORDER BY ts, start DESC
+                                     ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT partnerId, min(ts) AS session_start, max(ts) AS last_ping, count(*) AS pings,
+       count(DISTINCT orderId) AS orders
+FROM g
+GROUP BY partnerId, sid
+"""
+
 COURIER_DAILY_DISTANCE_SQL = """
 WITH p AS (SELECT DISTINCT * FROM partner_location_events
            WHERE partnerId IS NOT NULL AND "timestamp" IS NOT NULL

@@ -173,6 +173,59 @@ def approx_distinct_customers_by_restaurant(spark: SparkSession, root: str) -> D
 # --- reference SQL (DuckDB over views named after the tables) -----------------
 # Hours are taken from epoch microseconds so that no session zone is involved.
 
+# The current version of each order, as a common table expression.
+CURRENT_ORDERS_SQL = """
+SELECT * FROM order_placed_events WHERE orderId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY "timestamp" DESC NULLS LAST, totalAmount DESC NULLS LAST) = 1
+"""
+
+ORDERS_HOURLY_SERIES_SQL = """
+SELECT to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour_start,
+       count(*) AS orders, sum(totalAmount) AS amount
+FROM order_placed_events
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+RESTAURANT_DAILY_REVENUE_SQL = f"""
+WITH v AS ({CURRENT_ORDERS_SQL})
+SELECT restaurantId,
+       DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000.0) AS INTEGER) AS day,
+       count(*) AS orders, sum(totalAmount) AS revenue, sum(deliveryCost) AS fees
+FROM v
+WHERE restaurantId IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PAYMENT_METHOD_SHARE_SQL = f"""
+WITH v AS ({CURRENT_ORDERS_SQL})
+SELECT lower(trim(paymentMethod)) AS method, count(*) AS orders,
+       count(*) / sum(count(*)) OVER () AS share, sum(totalAmount) AS revenue
+FROM v
+GROUP BY 1
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH v AS ({CURRENT_ORDERS_SQL})
+SELECT CAST(json_array_length(itemIds) AS INTEGER) AS items, count(*) AS orders, avg(totalAmount) AS mean_amount
+FROM v
+GROUP BY 1
+ORDER BY 1 NULLS LAST
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH v AS ({CURRENT_ORDERS_SQL}),
+     d AS (SELECT customerId, CAST(floor(epoch_us("timestamp") / 86400000000.0) AS BIGINT) AS day
+           FROM v WHERE customerId IS NOT NULL AND "timestamp" IS NOT NULL),
+     w AS (SELECT customerId, day - ((day + 3) % 7) AS monday FROM d),
+     c AS (SELECT customerId, monday, min(monday) OVER (PARTITION BY customerId) AS first_monday FROM w)
+SELECT to_timestamp(first_monday * 86400) AS cohort,
+       CAST((monday - first_monday) // 7 AS INTEGER) AS week_offset,
+       count(DISTINCT customerId) AS customers, count(*) AS orders
+FROM c
+GROUP BY 1, 2
+"""
+
 ORDERS_BY_HOUR_SQL = """
 SELECT CAST(floor(((epoch_us("timestamp") // 1000000) % 86400) / 3600) AS INTEGER) AS hour,
        count(*) AS orders

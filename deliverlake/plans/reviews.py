@@ -114,6 +114,43 @@ def repair_review_comments(spark: SparkSession, root: str, strict: bool = False)
 # --- reference SQL (DuckDB over views named after the tables) -----------------
 # DuckDB's corr() uses the rows where both values are present, as the query does.
 
+RESTAURANT_RATING_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM review_events),
+     per AS (SELECT restaurantId, count(*) AS reviews,
+                    avg(CAST(foodRating AS DOUBLE)) AS mean_food, avg(CAST(overallRating AS DOUBLE)) AS mean_overall
+             FROM r WHERE restaurantId IS NOT NULL GROUP BY 1),
+     s AS (SELECT id, rating FROM restaurant_created_events WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC NULLS LAST) = 1)
+SELECT per.restaurantId, reviews, mean_food, mean_overall, s.rating AS declared_rating
+FROM per LEFT JOIN s ON per.restaurantId = s.id
+"""
+
+COURIER_RATING_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM review_events),
+     per AS (SELECT deliveryPartnerId, count(*) AS reviews,
+                    avg(CAST(deliveryRating AS DOUBLE)) AS mean_delivery,
+                    avg(CASE WHEN deliveryRating IS NULL THEN NULL WHEN deliveryRating < 3 THEN 1.0 ELSE 0.0 END) AS low_share
+             FROM r WHERE deliveryPartnerId IS NOT NULL GROUP BY 1),
+     s AS (SELECT id, rating FROM delivery_partner_created_events WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC NULLS LAST) = 1)
+SELECT per.deliveryPartnerId, reviews, mean_delivery, low_share, s.rating AS declared_rating
+FROM per LEFT JOIN s ON per.deliveryPartnerId = s.id
+"""
+
+REVIEW_COVERAGE_SQL = """
+WITH v AS (SELECT * FROM order_placed_events WHERE orderId IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY "timestamp" DESC NULLS LAST,
+                                      totalAmount DESC NULLS LAST) = 1),
+     r AS (SELECT DISTINCT orderId FROM review_events WHERE orderId IS NOT NULL)
+SELECT v.restaurantId, count(*) AS orders,
+       count(*) FILTER (WHERE coalesce(v.reviewGenerated, false)) AS flagged,
+       count(*) FILTER (WHERE coalesce(v.reviewGenerated, false) AND r.orderId IS NOT NULL) AS flagged_reviewed,
+       count(*) FILTER (WHERE NOT coalesce(v.reviewGenerated, false) AND r.orderId IS NOT NULL) AS unflagged_reviewed
+FROM v LEFT JOIN r ON v.orderId = r.orderId
+WHERE v.restaurantId IS NOT NULL
+GROUP BY 1
+"""
+
 REVIEW_RATING_CORRELATION_SQL = "\nUNION ALL\n".join(
     f"SELECT '{a}' AS rating_a, '{b}' AS rating_b, "
     f"CASE WHEN var_samp(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0 "

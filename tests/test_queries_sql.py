@@ -24,6 +24,17 @@ CASES = [
     (reviews.review_rating_correlation, reviews.REVIEW_RATING_CORRELATION_SQL),
     (catalogue.menu_category_prices, catalogue.MENU_CATEGORY_PRICES_SQL),
     (couriers.courier_daily_distance, couriers.COURIER_DAILY_DISTANCE_SQL),
+    (orders.orders_hourly_series, orders.ORDERS_HOURLY_SERIES_SQL),
+    (orders.restaurant_daily_revenue, orders.RESTAURANT_DAILY_REVENUE_SQL),
+    (orders.payment_method_share, orders.PAYMENT_METHOD_SHARE_SQL),
+    (orders.basket_size_distribution, orders.BASKET_SIZE_DISTRIBUTION_SQL),
+    (orders.customer_cohort_retention, orders.CUSTOMER_COHORT_RETENTION_SQL),
+    (deliveries.delivery_minutes_per_order, deliveries.DELIVERY_MINUTES_PER_ORDER_SQL),
+    (reviews.restaurant_rating_check, reviews.RESTAURANT_RATING_CHECK_SQL),
+    (reviews.courier_rating_check, reviews.COURIER_RATING_CHECK_SQL),
+    (reviews.review_coverage, reviews.REVIEW_COVERAGE_SQL),
+    (couriers.courier_latest_location, couriers.COURIER_LATEST_LOCATION_SQL),
+    (couriers.courier_shift_sessions, couriers.COURIER_SHIFT_SESSIONS_SQL),
 ]
 
 
@@ -46,18 +57,20 @@ def _spark_rows(df):
 
 
 def _duck_rows(con, sql):
+    """Rows of the SQL with instants as epoch microseconds and dates as epoch days, taken inside DuckDB."""
+    rel = con.sql(sql)
+    exprs = []
+    for name, typ in zip(rel.columns, rel.types):
+        ref = f'"{name}"'
+        if str(typ).startswith("TIMESTAMP"):
+            exprs.append(f"epoch_us({ref})")
+        elif str(typ) == "DATE":
+            exprs.append(f"({ref} - DATE '1970-01-01')")
+        else:
+            exprs.append(ref)
     out = []
-    for r in con.execute(sql).fetchall():
-        row = []
-        for x in r:
-            if hasattr(x, "timestamp") and hasattr(x, "tzinfo"):
-                x = int(round(x.timestamp() * 1e6))
-            elif hasattr(x, "toordinal"):
-                x = x.toordinal() - 719163
-            elif x is not None and not isinstance(x, (int, float, str, bool)):
-                x = float(x)
-            row.append(_norm(x))
-        out.append(tuple(row))
+    for r in con.execute(f"SELECT {', '.join(exprs)} FROM ({sql})").fetchall():
+        out.append(tuple(_norm(float(x) if x is not None and not isinstance(x, (int, float, str, bool)) else x) for x in r))
     return out
 
 
