@@ -94,6 +94,38 @@ def test_query_matches_sql(spark, tables_dir, duck, query, sql):
     assert sorted(got, key=_key) == sorted(want, key=_key)
 
 
+def _amounts(tables_dir):
+    import pyarrow.parquet as pq
+    import numpy as np
+
+    col = pq.read_table(f"{tables_dir}/order_placed_events.parquet", columns=["totalAmount"]).column(0).to_numpy(zero_copy_only=False)
+    col = np.array([v for v in col if v is not None], dtype=float)
+    return col[~np.isnan(col)]
+
+
+def test_amount_histogram_matches_numpy_auto(spark, tables_dir):
+    import numpy as np
+
+    x = _amounts(tables_dir)
+    counts, edges = np.histogram(x, bins="auto")
+    got = orders.orders_amount_histogram(spark, tables_dir).collect()
+    assert [r.rows for r in got] == counts.tolist()
+    assert [r.lower for r in got] == pytest.approx(edges[:-1].tolist(), rel=1e-12)
+
+
+def test_amount_density_matches_numpy(spark, tables_dir):
+    import numpy as np
+
+    x = _amounts(tables_dir)
+    h = x.std(ddof=1) * len(x) ** (-0.2)
+    grid = np.linspace(x.min(), x.max(), 200)
+    want = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+    got = orders.orders_amount_density(spark, tables_dir).collect()
+    assert [r.point for r in got] == list(range(200))
+    assert [r.density for r in got] == pytest.approx(want.tolist(), rel=1e-9)
+    assert [r.x for r in got] == pytest.approx(grid.tolist(), rel=1e-12)
+
+
 def test_top10_in_rank_order(spark, tables_dir):
     rows = orders.orders_top10_restaurants(spark, tables_dir).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
