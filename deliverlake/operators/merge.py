@@ -49,3 +49,17 @@ def read_snapshot(spark: SparkSession, path: str | None) -> DataFrame | None:
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a whole row, to recognise exact repeats of an event."""
     return F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """``columns`` of ``df`` with exact repeated rows of ``df`` counted once.
+
+    Equivalent to ``df.dropDuplicates().select(*columns)``, but only the
+    needed columns and two independent hashes of the whole row (96 bits)
+    travel through the shuffle, instead of every column (review comments can
+    be tens of kilobytes). Two different rows are merged only if they agree
+    on every needed column and on both hashes.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.select(*columns, F.xxhash64(*cols).alias("_h64"), F.hash(*cols).alias("_h32"))
+    return hashed.dropDuplicates().drop("_h64", "_h32")

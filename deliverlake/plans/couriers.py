@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deliverlake.functions.geo import haversine_km
 from deliverlake.functions.time import epoch_seconds, utc_date
-from deliverlake.operators.merge import row_hash
+from deliverlake.operators.merge import distinct_rows
 from deliverlake.operators.sequences import gap_sessions, with_previous
 from deliverlake.operators.versions import latest_by_key
 from deliverlake.sources.landed import read_table
@@ -27,13 +27,8 @@ def load_pings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_pings(pings: DataFrame, columns: list) -> DataFrame:
-    """``columns`` of the pings with exact repeated rows counted once.
-
-    Repeats are recognised by a 64-bit hash of the whole row, so only the
-    needed columns and the hash travel through the shuffle.
-    """
-    hashed = pings.select(*columns, row_hash(pings.columns).alias("_row"))
-    return hashed.dropDuplicates().drop("_row")
+    """``columns`` of the pings with exact repeated rows counted once."""
+    return distinct_rows(pings, columns)
 
 
 def courier_latest_location(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlake.functions.text import repair_escaped_text
+from deliverlake.operators.merge import distinct_rows
 from deliverlake.operators.stats import (
     auto_histogram,
     correlation_matrix,
@@ -61,7 +62,8 @@ def review_rating_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def restaurant_rating_check(spark: SparkSession, root: str) -> DataFrame:
     """Declared restaurant rating next to the mean food and overall ratings of its reviews."""
-    r = load_reviews(spark, root).dropDuplicates().where(F.col("restaurantId").isNotNull())
+    r = load_reviews(spark, root).where(F.col("restaurantId").isNotNull())
+    r = distinct_rows(r, ["restaurantId", "foodRating", "overallRating"])
     per = r.groupBy("restaurantId").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg(F.col("foodRating").cast("double")).alias("mean_food"),
@@ -75,7 +77,8 @@ def restaurant_rating_check(spark: SparkSession, root: str) -> DataFrame:
 
 def courier_rating_check(spark: SparkSession, root: str) -> DataFrame:
     """Declared courier rating next to the delivery ratings given in reviews of their orders."""
-    r = load_reviews(spark, root).dropDuplicates().where(F.col("deliveryPartnerId").isNotNull())
+    r = load_reviews(spark, root).where(F.col("deliveryPartnerId").isNotNull())
+    r = distinct_rows(r, ["deliveryPartnerId", "deliveryRating"])
     dr = F.col("deliveryRating").cast("double")
     per = r.groupBy("deliveryPartnerId").agg(
         F.count(F.lit(1)).alias("reviews"),

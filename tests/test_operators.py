@@ -21,6 +21,18 @@ def test_current_orders_latest_then_amount(spark):
     assert got == {"o1": 1.0, "o2": 4.0, "o3": 1.0}
 
 
+def test_distinct_rows_matches_drop_duplicates(spark):
+    from deliverlake.operators.merge import distinct_rows
+
+    df = spark.createDataFrame(
+        [("a", 1, "x" * 5000), ("a", 1, "x" * 5000), ("a", 1, "y"), ("b", None, None), ("b", None, None)],
+        "k string, v int, long_text string",
+    )
+    got = sorted(map(str, distinct_rows(df, ["k", "v"]).collect()))
+    want = sorted(map(str, df.dropDuplicates().select("k", "v").collect()))
+    assert got == want and len(got) == 3
+
+
 def test_latest_by_key_counts(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
     got = {r.k: (r.v, r.n) for r in latest_by_key(df, ["k"], [F.col("v")], {"n": F.count(F.lit(1))}).collect()}
