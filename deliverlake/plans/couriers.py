@@ -35,7 +35,7 @@ def courier_latest_location(spark: SparkSession, root: str) -> DataFrame:
     """Each courier's latest ping: position, status, order and the number of pings seen."""
     p = load_pings(spark, root).where(
         F.col("partnerId").isNotNull() & F.col("timestamp").isNotNull() & F.col("newLocation").isNotNull()
-    )
+    ).select("partnerId", "timestamp", "updateTime", "newLocation", "status", "orderId")
     latest = latest_by_key(
         p, ["partnerId"], [F.col("timestamp"), F.col("updateTime")], extra_aggs={"pings": F.count(F.lit(1))}
     )

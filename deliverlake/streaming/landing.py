@@ -169,6 +169,24 @@ class single_stateful_operator:
         return False
 
 
+def start_console_preview(
+    records: DataFrame,
+    topic: str,
+    rows: int = 20,
+    trigger: str = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Print each micro-batch of a topic's parsed rows on the driver's console.
+
+    A debugging aid, started on request only: it is a second reader of the
+    topic, so running it beside every landing query would read each topic twice.
+    """
+    frame = landing_frame(records, topic, replay_horizon=None)
+    writer = frame.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false").outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def read_landed(spark: SparkSession, table_path: str, topic: str) -> DataFrame:
     """Read back a landed table (only committed files are visible), with its declared schema."""
     return spark.read.schema(landed_schema(topic)).parquet(table_path)
