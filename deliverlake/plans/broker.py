@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
 
-from deliverlake.functions.events import payload_text
+from deliverlake.functions.events import RECORD_COORDINATES, payload_text
 from deliverlake.functions.time import minutes_between
 from deliverlake.operators.merge import write_snapshot
 from deliverlake.operators.versions import latest_by_key
 from deliverlake.session import run_folder
-from deliverlake.sources.broker import captured_records, distinct_records
+from deliverlake.sources.broker import captured_records
 from deliverlake.topics import REQUIRED_FIELDS, TOPICS, topic_schema
 
 RECORDS = "topic_messages"
@@ -33,11 +33,22 @@ def records_path(root: str) -> str:
 
 
 def load_records(spark: SparkSession, root: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Distinct broker records of ``topics`` (all topics when None)."""
+    """Broker records of ``topics`` (all topics when None), copies included.
+
+    Copies of a record are identical, so queries whose aggregates are minima
+    and maxima read them as they are; queries that count records drop copies
+    by coordinates after parsing, when only a few narrow columns remain, so
+    message bodies never travel through a shuffle.
+    """
     recs = captured_records(spark, records_path(root))
     if topics is not None:
         recs = recs.where(F.col("topic").isin(list(topics)))
-    return distinct_records(recs)
+    return recs
+
+
+def one_per_record(df: DataFrame) -> DataFrame:
+    """Rows carrying record coordinates, one per record (copies are identical)."""
+    return df.dropDuplicates(list(RECORD_COORDINATES))
 
 
 def _widest(a: DataType, b: DataType) -> DataType:
@@ -105,7 +116,7 @@ def quarantine_frame(records: DataFrame) -> DataFrame:
         .when(~is_object, F.lit("malformed"))
         .otherwise(F.lit("no_values"))
     )
-    return bad.select("topic", "kafka_partition", "kafka_offset", reason.alias("reason"), "payload")
+    return one_per_record(bad.select("topic", "kafka_partition", "kafka_offset", reason.alias("reason"), "payload"))
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -123,7 +134,9 @@ def required_field_violations(spark: SparkSession, root: str, out: str | None =
     parsed = parse_union(load_records(spark, root, topics), topics, only=set(REQUIRED_FIELDS.values()), keep=("kafka_partition", "kafka_offset"))
     field = _by_topic({t: F.lit(f) for t, f in REQUIRED_FIELDS.items()})
     value = _by_topic({t: F.col(f"e.{f}") for t, f in REQUIRED_FIELDS.items()})
-    checked = parsed.select("topic", "kafka_partition", "kafka_offset", field.alias("field"), value.isNull().alias("violates"))
+    checked = one_per_record(
+        parsed.select("topic", "kafka_partition", "kafka_offset", field.alias("field"), value.isNull().alias("violates"))
+    )
     side = out or run_folder(spark, "required-field-violations")
     checked.where("violates").drop("violates").write.mode("errorifexists").parquet(f"{side}/violations")
     return checked.groupBy("topic", "field").agg(
@@ -247,6 +260,7 @@ def merge_live_status(state: DataFrame | None, applied: DataFrame | None, record
         F.col("e.prepTime").cast("float").alias("prepTime"),
         "broker_time", "kafka_partition", "kafka_offset",
     ).where(F.col("restaurantId").isNotNull() & F.col("updated_at").isNotNull())
+    rows = rows.dropDuplicates(["kafka_partition", "kafka_offset"])
     order = [F.col("updated_at"), F.col("broker_time"), F.col("kafka_partition"), F.col("kafka_offset")]
     fresh = latest_by_key(rows, ["restaurantId"], order, extra_aggs={"updates": F.count(F.lit(1))})
     if state is not None:
@@ -254,7 +268,7 @@ def merge_live_status(state: DataFrame | None, applied: DataFrame | None, record
         fresh = latest_by_key(fresh, ["restaurantId"], order, extra_aggs={"_all": F.sum("updates")}).withColumn(
             "updates", F.col("_all")
         ).drop("_all")
-    new_applied = recs.select("topic", "kafka_partition", "kafka_offset")
+    new_applied = recs.select(*RECORD_COORDINATES).distinct()
     if applied is not None:
         new_applied = applied.unionByName(new_applied)
     return fresh, new_applied

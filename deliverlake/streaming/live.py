@@ -250,8 +250,10 @@ def late_rows_by_hour(spark: SparkSession, root: str, out: str | None = None) ->
     supervise(spark, {PLACED: q})
     hours = ["year", "month", "day", "hour"]
     landed = read_landed(spark, layout.table(PLACED), PLACED).groupBy(*hours).agg(F.count(F.lit(1)).alias("rows"))
-    recs = spark.read.parquet(records_path(root)).where(F.col("topic") == PLACED).dropDuplicates(list(RECORD_COORDINATES))
-    parsed = parse_topic(recs, PLACED, keep=("broker_time",))
+    recs = spark.read.parquet(records_path(root)).where(F.col("topic") == PLACED)
+    parsed = parse_topic(recs, PLACED, keep=(*RECORD_COORDINATES, "broker_time"))
+    # Copies of a record are identical: drop them on the narrow parsed rows.
+    parsed = parsed.select(*RECORD_COORDINATES, "broker_time", "timestamp", *hours).dropDuplicates(list(RECORD_COORDINATES))
     late = F.unix_micros("broker_time") - F.unix_micros("timestamp") > F.lit(10 * 60 * 1_000_000)
     lateness = parsed.groupBy(*hours).agg(F.count(F.when(late, 1)).alias("late_rows"))
     cond = [landed[h].eqNullSafe(lateness[h]) for h in hours]
