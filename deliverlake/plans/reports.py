@@ -3,11 +3,16 @@
 Each report reads one landed table below ``root`` (a parameter), writes its
 side outputs as Parquet tables below ``out`` and returns its headline table.
 The side outputs replace the charts of an interactive exploration: every
-figure is computed by Spark, none of the rows travels to the driver.
+figure is computed by Spark, none of the rows travels to the driver. The
+outputs are independent jobs, so they are submitted together from a small
+thread pool and run side by side on the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverlake.plans import deliveries, orders, reviews
@@ -19,16 +24,28 @@ def _write(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
+def write_outputs(outputs: dict[str, Callable[[], DataFrame]], out: str) -> None:
+    """Build and write each output to ``out/<name>``, the jobs running concurrently."""
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(lambda n=name, f=build: _write(f(), f"{out}/{n}")) for name, build in outputs.items()]
+        for fut in futures:
+            fut.result()
+
+
 def orders_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Amount statistics (returned); histogram, density, orders by hour and top 10 (written)."""
     out = out or run_folder(spark, "orders-report")
     o = orders.load_orders(spark, root)
-    _write(orders.amount_histogram(o), f"{out}/amount_histogram")
-    _write(orders.amount_density(o), f"{out}/amount_density")
-    _write(orders.by_hour_of_day(o), f"{out}/orders_by_hour")
-    _write(orders.top_restaurants(o, 10), f"{out}/top10_restaurants")
-    stats = orders.amount_stats(o)
-    _write(stats, f"{out}/amount_stats")
+    write_outputs(
+        {
+            "amount_stats": lambda: orders.amount_stats(o),
+            "amount_histogram": lambda: orders.amount_histogram(o),
+            "amount_density": lambda: orders.amount_density(o),
+            "orders_by_hour": lambda: orders.by_hour_of_day(o),
+            "top10_restaurants": lambda: orders.top_restaurants(o, 10),
+        },
+        out,
+    )
     return spark.read.parquet(f"{out}/amount_stats")
 
 
@@ -36,10 +53,15 @@ def deliveries_report(spark: SparkSession, root: str, out: str | None = None) ->
     """Delivery-minute statistics (returned); histogram, density and mean by hour (written)."""
     out = out or run_folder(spark, "deliveries-report")
     d = deliveries.load_deliveries(spark, root)
-    _write(deliveries.minutes_histogram(d), f"{out}/minutes_histogram")
-    _write(deliveries.minutes_density(d), f"{out}/minutes_density")
-    _write(deliveries.minutes_by_hour(d), f"{out}/minutes_by_hour")
-    _write(deliveries.minutes_stats(d), f"{out}/minutes_stats")
+    write_outputs(
+        {
+            "minutes_stats": lambda: deliveries.minutes_stats(d),
+            "minutes_histogram": lambda: deliveries.minutes_histogram(d),
+            "minutes_density": lambda: deliveries.minutes_density(d),
+            "minutes_by_hour": lambda: deliveries.minutes_by_hour(d),
+        },
+        out,
+    )
     return spark.read.parquet(f"{out}/minutes_stats")
 
 
@@ -47,8 +69,13 @@ def reviews_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Rating correlation matrix (returned); statistics, histograms and densities per rating (written)."""
     out = out or run_folder(spark, "reviews-report")
     r = reviews.load_reviews(spark, root)
-    _write(reviews.rating_stats(r), f"{out}/rating_stats")
-    _write(reviews.rating_histogram(r), f"{out}/rating_histogram")
-    _write(reviews.rating_density(r), f"{out}/rating_density")
-    _write(reviews.rating_correlation(r), f"{out}/rating_correlation")
+    write_outputs(
+        {
+            "rating_correlation": lambda: reviews.rating_correlation(r),
+            "rating_stats": lambda: reviews.rating_stats(r),
+            "rating_histogram": lambda: reviews.rating_histogram(r),
+            "rating_density": lambda: reviews.rating_density(r),
+        },
+        out,
+    )
     return spark.read.parquet(f"{out}/rating_correlation")
