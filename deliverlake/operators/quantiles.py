@@ -81,33 +81,38 @@ def interpolated_quantiles(
 def _resolve(spark, values, label, brackets, meta, buckets):
     found: dict[tuple[str, int], float] = {}
     pending = dict(brackets)
+    x = F.col("x")
     for _ in range(MAX_PASSES):
         if not pending:
             return found
-        keys = list(pending)
-        rows = [(k[0], i, float(pending[k][0]), float(pending[k][1])) for i, k in enumerate(keys)]
-        # One row per unresolved target (a handful per measure): safe to broadcast.
-        targets = spark.createDataFrame(rows, f"{label} string, tid int, blo double, bhi double")
-        joined = values.join(F.broadcast(targets), label).where(F.col("x") <= F.col("bhi"))
-        width = (F.col("bhi") - F.col("blo")) / F.lit(float(buckets))
-        bucket = (
-            F.when(F.col("x") < F.col("blo"), F.lit(-1))
-            .when(F.col("bhi") == F.col("blo"), F.lit(0))
-            .otherwise(F.least(F.floor((F.col("x") - F.col("blo")) / width).cast("int"), F.lit(buckets - 1)))
-        )
+        # Targets sharing a bracket (the floor and ceiling rank of one
+        # quantile, usually) share one probe; bounds enter the plan as literals.
+        probes = sorted({(k[0], float(b[0]), float(b[1])) for k, b in pending.items()})
+        entries = []
+        for pid, (name, lo, hi) in enumerate(probes):
+            width = (hi - lo) / buckets
+            if hi == lo:
+                inside = F.lit(0)
+            else:
+                inside = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1))
+            bucket = F.when(x < F.lit(lo), F.lit(-1)).otherwise(inside)
+            hit = (F.col(label) == F.lit(name)) & (x <= F.lit(hi))
+            entries.append(F.when(hit, F.struct(F.lit(pid).alias("pid"), bucket.alias("b"))))
+        probed = values.select(F.explode(F.array(*entries)).alias("e"), "x").where(F.col("e").isNotNull())
         counts = (
-            joined.groupBy("tid", bucket.alias("b"))
+            probed.groupBy(F.col("e.pid").alias("pid"), F.col("e.b").alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("mn"), F.max("x").alias("mx"))
             .collect()
         )
         per: dict[int, list] = {}
         for r in counts:
-            per.setdefault(r["tid"], []).append(r)
+            per.setdefault(r["pid"], []).append(r)
+        probe_of = {p: i for i, p in enumerate(probes)}
         nxt = {}
-        for tid, key in enumerate(keys):
+        for key, (lo, hi) in pending.items():
             name, rank = key
             n, lo_all, hi_all = meta[name]
-            parts = sorted(per.get(tid, []), key=lambda r: r["b"])
+            parts = sorted(per.get(probe_of[(name, float(lo), float(hi))], []), key=lambda r: r["b"])
             seen = 0
             hit = None
             for r in parts:
