@@ -36,8 +36,15 @@ def latest_wins(
     return winners.select(*columns)
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the Parquet snapshot at ``path`` and return it read back."""
+def write_snapshot(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
+    """Write ``df`` as the Parquet snapshot at ``path`` and return it read back.
+
+    With ``key``, rows are sorted by it inside each task's files (no
+    shuffle), so Parquet's min/max statistics let lookups by key skip most
+    row groups.
+    """
+    if key is not None:
+        df = df.sortWithinPartitions(key)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 

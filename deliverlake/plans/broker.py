@@ -196,7 +196,7 @@ def lifecycle_frame(records: DataFrame) -> DataFrame:
 def order_lifecycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The lifecycle table, one row per order, written keyed by orderId and read back."""
     lc = lifecycle_frame(load_records(spark, root, LIFECYCLE_TOPICS))
-    return write_snapshot(lc.repartition("orderId"), out or run_folder(spark, "order-lifecycle"))
+    return write_snapshot(lc, out or run_folder(spark, "order-lifecycle"), key="orderId")
 
 
 def stage_minutes(lifecycle: DataFrame) -> DataFrame:
@@ -279,5 +279,5 @@ def restaurant_live_status(spark: SparkSession, root: str, out: str | None = Non
     folder = out or run_folder(spark, "restaurant-live-status")
     state, applied = merge_live_status(None, None, load_records(spark, root, [STATUS_TOPIC]))
     applied.write.mode("errorifexists").parquet(f"{folder}/applied")
-    table = write_snapshot(state, f"{folder}/status")
+    table = write_snapshot(state, f"{folder}/status", key="restaurantId")
     return table.select(*STATUS_COLUMNS)
