@@ -152,10 +152,17 @@ def _make_first_arrival():
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        order = ["broker_time", "kafka_partition", "kafka_offset"]
+        first = None
+        # Arrow hands the group over in bounded batches; only the earliest row is kept.
+        for chunk in batches:
+            if state.exists or chunk.empty:
+                continue
+            best = chunk.sort_values(order, kind="mergesort").head(1)
+            if first is None or tuple(best[order].iloc[0]) < tuple(first[order].iloc[0]):
+                first = best
+        if first is None:
             return
-        first = rows.sort_values(["broker_time", "kafka_partition", "kafka_offset"], kind="mergesort").head(1)
         yield first[["orderId", "timestamp", "customerId", "restaurantId", "totalAmount"]]
         event_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).timestamp() * 1000)
         state.update((True,))
