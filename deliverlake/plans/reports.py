@@ -99,3 +99,24 @@ def reviews_report(spark: SparkSession, root: str, out: str | None = None) -> Da
             out,
         )
     return spark.read.parquet(f"{out}/rating_correlation")
+
+
+REPORTS = {"orders": orders_report, "deliveries": deliveries_report, "reviews": reviews_report}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m deliverlake.plans.reports <landed root> <output folder> [orders|deliveries|reviews ...]``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Write the exploration reports of landed tables.")
+    parser.add_argument("root", help="folder holding the landed tables")
+    parser.add_argument("out", help="folder to write the reports to (one subfolder per report)")
+    parser.add_argument("reports", nargs="*", default=list(REPORTS), choices=list(REPORTS))
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("deliverlake-reports").getOrCreate()
+    for name in args.reports:
+        REPORTS[name](spark, args.root, f"{args.out.rstrip('/')}/{name}").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
