@@ -1,9 +1,10 @@
 """Courier analytics over the landed ``partner_location_events`` pings.
 
 One courier can send a large share of all pings, so nothing here partitions
-a window by courier alone. Consecutive pings are paired inside hourly
-buckets, and the pair that crosses a bucket boundary is completed from a
-small per-bucket summary (see ``deliverlake.operators.sequences``).
+a window by courier. Consecutive pings are paired over range partitions of
+``(courier, time)``, which split a hot courier into many balanced tasks, and
+the pairs that cross a partition boundary are completed from a one-row-per-
+partition summary (see ``deliverlake.operators.sequences``).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlake.functions.geo import haversine_km
-from deliverlake.functions.time import epoch_seconds, utc_date
+from deliverlake.functions.time import utc_date
 from deliverlake.operators.merge import distinct_rows
 from deliverlake.operators.sequences import gap_sessions, with_previous
 from deliverlake.operators.versions import latest_by_key
@@ -71,13 +72,7 @@ def courier_daily_distance(spark: SparkSession, root: str) -> DataFrame:
             F.col("newLocation.lon").cast("double").alias("lon"),
         ],
     )
-    paired = with_previous(
-        p,
-        keys=["partnerId", "day"],
-        order=["timestamp", "lat", "lon"],
-        carry=["lat", "lon"],
-        bucket=F.floor(epoch_seconds("timestamp") / F.lit(3600)),
-    )
+    paired = with_previous(p, keys=["partnerId", "day"], order=["timestamp", "lat", "lon"], carry=["lat", "lon"])
     step = haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("lat"), F.col("lon"))
     paired = paired.withColumn("step", F.when(F.col("prev").isNotNull(), step).otherwise(F.lit(0.0)))
     return paired.groupBy("partnerId", "day").agg(

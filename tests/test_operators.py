@@ -56,10 +56,12 @@ def _pings():
     return rows
 
 
-def test_with_previous_matches_sorted_lag(spark):
+@pytest.mark.parametrize("parts", [1, 7, 31])
+def test_with_previous_matches_sorted_lag(spark, parts):
     rows = _pings()
     df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
-    out = with_previous(df, ["k"], ["ts", "v"], ["v"], F.floor(F.unix_seconds("ts") / 3600))
+    # Several range partitions: the hot key spans many, so boundaries are exercised.
+    out = with_previous(df, ["k"], ["ts", "v"], ["v"], partitions=parts)
     got = {(r.k, r.ts, r.v): (r.prev.v if r.prev else None) for r in out.collect()}
     want = {}
     for k in {r[0] for r in rows}:
@@ -69,10 +71,11 @@ def test_with_previous_matches_sorted_lag(spark):
     assert got == want
 
 
-def test_gap_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("parts", [1, 7, 31])
+def test_gap_sessions_match_brute_force(spark, parts):
     rows = _pings()
     df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
-    got = {(r.k, r.ts, r.v): r.session_start for r in gap_sessions(df, "k", "ts", 1800).collect()}
+    got = {(r.k, r.ts, r.v): r.session_start for r in gap_sessions(df, "k", "ts", 1800, partitions=parts).collect()}
     want = {}
     for k in {r[0] for r in rows}:
         seq = sorted([r for r in rows if r[0] == k], key=lambda r: r[1])
