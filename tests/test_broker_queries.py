@@ -94,11 +94,12 @@ def test_merge_orders_idempotent(spark):
                  ("restaurantId", "string"), ("deliveryPartnerID", "string"), ("deliveryCost", "double"),
                  ("deliveryAddress", "struct<lat:double,lon:double>"), ("reviewGenerated", "boolean")]:
         full = full.withColumn(c, F.lit(None).cast(t))
-    once = merge_orders(None, full)
-    twice = merge_orders(once, full)
-    self_merge = merge_orders(once, once.drop("row_hashes"))
+    once, versions = merge_orders(None, None, full)
+    twice, _ = merge_orders(once, versions, full)
+    self_merge, _ = merge_orders(once, versions, once.drop("versions"))
+
     def view(d):
-        return sorted((r.orderId, r.totalAmount, len(r.row_hashes)) for r in d.collect())
+        return sorted((r.orderId, r.totalAmount, r.versions) for r in d.collect())
 
     assert view(once) == [("o1", 7.0, 2), ("o2", 1.0, 1)]
     assert view(twice) == view(once) and view(self_merge) == view(once)
