@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlake.functions.geo import haversine_km
-from deliverlake.functions.time import epoch_seconds, minutes_between, utc_hour
+from deliverlake.functions.time import minutes_between, utc_hour
 from deliverlake.operators.versions import current_entities, current_orders
 from deliverlake.plans.deliveries import first_delivery_times
 from deliverlake.sources.landed import read_table

@@ -18,7 +18,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlake.functions.events import RECORD_COORDINATES
 
 RECORD_SCHEMA = (
     "topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_key STRING, "
@@ -109,12 +108,3 @@ def captured_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select(*RECORD_COLUMNS)
-
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record of a batch: copies of one (topic, partition, offset) count once.
-
-    A broker never hands out one offset twice to a query, but captured logs
-    and at-least-once replays hold copies; copies are equal in every column.
-    """
-    return records.dropDuplicates(list(RECORD_COORDINATES))

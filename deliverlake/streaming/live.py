@@ -267,12 +267,3 @@ def late_rows_by_hour(spark: SparkSession, root: str, out: str | None = None) ->
     joined = landed.join(lateness, cond, "left")
     return joined.select(*[landed[h] for h in hours], "rows", F.coalesce("late_rows", F.lit(0)).alias("late_rows"))
 
-
-__all__ = [
-    "stream_orders_per_restaurant_15min",
-    "stream_active_couriers",
-    "stream_dedup_orders",
-    "stream_placed_delivered_join",
-    "topic_payload_text",
-    "late_rows_by_hour",
-]
