@@ -203,6 +203,66 @@ def fixed_histogram(df: DataFrame, column: str | Sequence[str], bins: int, label
     return _histogram(vals, label, params, constant_pad=0.0)
 
 
+def histogram_sql(values: str, bins: int | None = None, label: str | None = None) -> str:
+    """Reference SQL (DuckDB) of the histograms above over ``values``: a query giving ``x``
+    (and ``label`` when set). ``bins=None`` means the automatic bin count, with
+    exact linearly interpolated quartiles."""
+    keys = f"{label}, " if label else ""
+    group = f"GROUP BY {label}" if label else ""
+    join = f"USING ({label})" if label else "ON TRUE"
+    if bins is None:
+        k = (
+            "CASE WHEN max(x) - min(x) = 0 THEN 1 ELSE CAST(ceil((max(x) - min(x)) / least(greatest("
+            "2.0 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) * pow(count(*), -1.0 / 3.0), "
+            "(max(x) - min(x)) / sqrt(count(*)) / 2.0), (max(x) - min(x)) / (log2(count(*)) + 1.0))) AS INTEGER) END"
+        )
+        pad = 0.5
+    else:
+        k = str(int(bins))
+        pad = 0.0
+    return f"""
+WITH v AS (SELECT {keys}CAST(x AS DOUBLE) AS x FROM ({values}) WHERE x IS NOT NULL AND NOT isnan(x)),
+     s0 AS (SELECT {keys}min(x) AS lo, max(x) AS hi, max(x) - min(x) AS r, {k} AS k FROM v {group}),
+     s AS (SELECT *, r / k AS step FROM s0),
+     g AS (SELECT {keys}v.x, s.lo, s.r, s.k, s.step,
+                  CASE WHEN s.r = 0 THEN 0
+                       ELSE greatest(least(CAST(floor((v.x - s.lo) * (s.k / s.r)) AS INTEGER), s.k - 1), 0) END AS guess
+           FROM v JOIN s {join}),
+     b AS (SELECT {keys}CASE WHEN r = 0 THEN 0
+                            WHEN x < guess * step + lo THEN guess - 1
+                            WHEN x >= (guess + 1) * step + lo AND guess <> k - 1 THEN guess + 1
+                            ELSE guess END AS bin
+           FROM g),
+     c AS (SELECT {keys}bin, count(*) AS rows FROM b GROUP BY {keys}bin),
+     e AS (SELECT {keys}unnest(range(k)) AS bin, lo, hi, r, k, step FROM s)
+SELECT {keys}CAST(e.bin AS INTEGER) AS bin,
+       CASE WHEN r > 0 THEN e.bin * step + lo WHEN e.bin = 0 THEN lo - {pad} ELSE lo END AS lower,
+       CASE WHEN r > 0 AND e.bin = k - 1 THEN hi WHEN r > 0 THEN (e.bin + 1) * step + lo
+            WHEN e.bin = 0 THEN hi + {pad} ELSE hi END AS upper,
+       coalesce(c.rows, 0) AS rows
+FROM e LEFT JOIN c USING ({keys}bin)
+"""
+
+
+def density_sql(values: str, label: str | None = None, points: int = DENSITY_POINTS) -> str:
+    """Reference SQL (DuckDB) of ``density_curve`` over ``values`` (a query giving ``x``)."""
+    keys = f"{label}, " if label else ""
+    group = f"GROUP BY {label}" if label else ""
+    join = f"USING ({label})" if label else "ON TRUE"
+    last = points - 1
+    return f"""
+WITH v AS (SELECT {keys}CAST(x AS DOUBLE) AS x FROM ({values}) WHERE x IS NOT NULL AND NOT isnan(x)),
+     p AS (SELECT {keys}count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) AS s FROM v {group}
+           HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+     g AS (SELECT {keys}i AS point, lo + i * (hi - lo) / {float(last)} AS gx, n, s * pow(n, -0.2) AS h
+           FROM p, (SELECT unnest(range({points})) AS i))
+SELECT {keys}CAST(point AS INTEGER) AS point, gx AS x,
+       sum(exp(-0.5 * pow((gx - x) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN v {join}
+GROUP BY {keys}point, gx, n, h
+"""
+
+
 # ---------------------------------------------------------------------------
 # Kernel density
 # ---------------------------------------------------------------------------

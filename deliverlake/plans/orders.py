@@ -17,7 +17,9 @@ from deliverlake.operators.stats import (
     auto_histogram,
     count_by,
     density_curve,
+    density_sql,
     fixed_histogram,
+    histogram_sql,
     summary_stats,
     top_k,
 )
@@ -179,6 +181,11 @@ SELECT * FROM order_placed_events WHERE orderId IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY "timestamp" DESC NULLS LAST, totalAmount DESC NULLS LAST) = 1
 """
 
+_AMOUNTS_SQL = "SELECT totalAmount AS x FROM order_placed_events"
+ORDERS_AMOUNT_HISTOGRAM_SQL = histogram_sql(_AMOUNTS_SQL)
+ORDERS_AMOUNT_HISTOGRAM_20_SQL = histogram_sql(_AMOUNTS_SQL, 20)
+ORDERS_AMOUNT_DENSITY_SQL = density_sql(_AMOUNTS_SQL)
+
 ORDERS_HOURLY_SERIES_SQL = """
 SELECT to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour_start,
        count(*) AS orders, sum(totalAmount) AS amount

@@ -11,6 +11,8 @@ from deliverlake.operators.stats import (
     auto_histogram,
     correlation_matrix,
     density_curve,
+    density_sql,
+    histogram_sql,
     summary_stats_by_label,
 )
 from deliverlake.operators.versions import current_entities, current_orders
@@ -117,6 +119,10 @@ def repair_review_comments(spark: SparkSession, root: str, strict: bool = False)
 # --- reference SQL (DuckDB over views named after the tables) -----------------
 # DuckDB's corr() uses the rows where both values are present, as the query does.
 
+_RATINGS_SQL = " UNION ALL ".join(f"SELECT '{r}' AS rating, {r} AS x FROM review_events" for r in RATINGS)
+REVIEW_RATING_HISTOGRAM_SQL = histogram_sql(_RATINGS_SQL, label="rating")
+REVIEW_RATING_DENSITY_SQL = density_sql(_RATINGS_SQL, label="rating")
+
 RESTAURANT_RATING_CHECK_SQL = """
 WITH r AS (SELECT DISTINCT * FROM review_events),
      per AS (SELECT restaurantId, count(*) AS reviews,

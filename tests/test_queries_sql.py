@@ -35,6 +35,15 @@ CASES = [
     (reviews.review_coverage, reviews.REVIEW_COVERAGE_SQL),
     (couriers.courier_latest_location, couriers.COURIER_LATEST_LOCATION_SQL),
     (couriers.courier_shift_sessions, couriers.COURIER_SHIFT_SESSIONS_SQL),
+    (orders.orders_amount_histogram, orders.ORDERS_AMOUNT_HISTOGRAM_SQL),
+    (orders.orders_amount_histogram_20, orders.ORDERS_AMOUNT_HISTOGRAM_20_SQL),
+    (orders.orders_amount_density, orders.ORDERS_AMOUNT_DENSITY_SQL),
+    (deliveries.delivery_minutes_histogram, deliveries.DELIVERY_MINUTES_HISTOGRAM_SQL),
+    (deliveries.delivery_minutes_density, deliveries.DELIVERY_MINUTES_DENSITY_SQL),
+    (reviews.review_rating_histogram, reviews.REVIEW_RATING_HISTOGRAM_SQL),
+    (reviews.review_rating_density, reviews.REVIEW_RATING_DENSITY_SQL),
+    (catalogue.menu_item_popularity, catalogue.MENU_ITEM_POPULARITY_SQL),
+    (catalogue.frequent_menu_items, catalogue.FREQUENT_MENU_ITEMS_SQL),
 ]
 
 
