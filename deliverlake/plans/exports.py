@@ -92,6 +92,14 @@ def append_batch(batch: DataFrame, path: str) -> None:
     batch.write.mode("append").parquet(path)
 
 
+# Reference SQL (DuckDB over views named after the tables): the archive after two appends.
+ARCHIVE_TWICE_SQL = """
+SELECT * FROM order_delivery_events
+UNION ALL
+SELECT * FROM order_delivery_events
+"""
+
+
 def archive_batch_append(spark: SparkSession, root: str, out: str | None = None, runs: int = 2) -> DataFrame:
     """Append the landed delivery rows to an empty archive folder ``runs`` times and read it back."""
     archive = out or run_folder(spark, "delivery-archive")

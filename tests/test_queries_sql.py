@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deliverlake.plans import catalogue, couriers, deliveries, orders, reviews
+from deliverlake.plans import catalogue, couriers, deliveries, exports, orders, reviews
 
 TABLES = [
     "order_placed_events", "order_delivery_events", "review_events", "partner_location_events",
@@ -44,6 +44,8 @@ CASES = [
     (reviews.review_rating_density, reviews.REVIEW_RATING_DENSITY_SQL),
     (catalogue.menu_item_popularity, catalogue.MENU_ITEM_POPULARITY_SQL),
     (catalogue.frequent_menu_items, catalogue.FREQUENT_MENU_ITEMS_SQL),
+    (deliveries.delivery_distance_vs_minutes, deliveries.DELIVERY_DISTANCE_VS_MINUTES_SQL),
+    (exports.archive_batch_append, exports.ARCHIVE_TWICE_SQL),
 ]
 
 
