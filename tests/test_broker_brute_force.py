@@ -1,5 +1,6 @@
 """Broker-record queries on the test tables against brute-force Python over the same records."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deliverlake.plans import broker, catalogue
+from deliverlake.streaming import live
 from deliverlake.topics import REQUIRED_FIELDS, topic_schema
 from test_parse_brute_force import brute_force
 
@@ -125,6 +127,37 @@ def test_live_status(spark, tables_dir, recs):
     }
 
 
+def test_payload_text(spark, tables_dir):
+    rows = pq.read_table(f"{tables_dir}/topic_messages.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        text = None if r["value"] is None else r["value"].decode("utf-8", "replace")
+        want[(r["topic"], r["kafka_partition"], r["kafka_offset"])] = text
+    got = live.topic_payload_text(spark, tables_dir).collect()
+    assert len(got) == len(want)
+    assert {(g.topic, g.kafka_partition, g.kafka_offset): g.payload for g in got} == want
+
+
+def test_late_rows_by_hour(spark, tables_dir, recs):
+    want = defaultdict(lambda: [0, 0])
+    for r, p in recs:
+        if r["topic"] != "order_placed_events":
+            continue
+        t = p["timestamp"]
+        if t is None:
+            key = (None, None, None, None)
+            late = False
+        else:
+            d = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=t)
+            key = (d.year, d.month, d.day, d.hour)
+            b = r["broker_time"]
+            late = int(b.timestamp() * 1_000_000) - t > 10 * 60 * 1_000_000
+        want[key][0] += 1
+        want[key][1] += late
+    got = {(g.year, g.month, g.day, g.hour): [g.rows, g.late_rows] for g in live.late_rows_by_hour(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
 def test_restaurant_merge(spark, tables_dir, recs):
     landed = pq.read_table(f"{tables_dir}/restaurant_created_events.parquet", columns=["id", "timestamp", "name"]).to_pylist()
     cand = {}
