@@ -1,7 +1,7 @@
 """Turning broker records into typed event rows.
 
 A record's ``value`` is the UTF-8 bytes of one JSON object. Parsing follows
-Spark's permissive JSON reader, which is the contract of the landed tables:
+Spark's permissive JSON reader, which defines what the landed tables hold:
 
 * one record always gives one row; a null, empty or malformed value, or
   anything but a JSON object, gives a row of nulls;

@@ -1,7 +1,7 @@
 """Registry of the event topics of the delivery marketplace.
 
 Each topic carries one kind of event as a JSON object. The schemas below are
-the fixed input contract of ingestion: field names (case-sensitive, spelled
+the fixed input specification of ingestion: field names (case-sensitive, spelled
 as the producers spell them), types and order. Landed tables hold these fields
 in this order, followed by the calendar columns of ``timestamp``.
 """
