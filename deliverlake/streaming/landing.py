@@ -94,11 +94,14 @@ def landing_frame(
 
 
 def text_safe(df: DataFrame) -> DataFrame:
-    """Struct columns as JSON text, for formats that cannot hold structs (CSV)."""
+    """Struct columns as JSON text, for formats that cannot hold structs (CSV).
+
+    A null struct stays null; a null member is written as ``null`` inside.
+    """
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, StructType):
-            cols.append(F.to_json(F.col(f"`{f.name}`")).alias(f.name))
+            cols.append(F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
