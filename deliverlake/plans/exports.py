@@ -4,8 +4,9 @@ ORC and CSV exports keep the landed layout, ``year/month/day/hour`` folders
 (rows without an event time under the null partition), and read back as the
 same multiset of rows. CSV cannot hold structs, so point columns become JSON
 text; values with commas, quotes or line breaks are quoted, quotes doubled,
-nulls written as ``\\N`` so that they stay distinct from empty text, and
-instants keep their microseconds (years beyond 9999 included).
+surrounding white space kept, nulls written as ``\\N`` so that they stay
+distinct from empty text, and instants keep their microseconds (years beyond
+9999 included).
 """
 
 from __future__ import annotations
@@ -15,18 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from deliverlake.session import run_folder
 from deliverlake.sources.landed import read_table
-from deliverlake.streaming.landing import landed_schema, text_safe
+from deliverlake.streaming.landing import CSV_OPTIONS, landed_schema, text_safe
 from deliverlake.topics import CALENDAR_COLUMNS
 
-CSV_OPTIONS = {
-    "header": "true",
-    "nullValue": "\\N",
-    "escape": '"',
-    "multiLine": "true",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
-
 def write_partitioned(df: DataFrame, path: str, file_format: str, options: dict[str, str] | None = None) -> None:
     """Append ``df`` under ``path`` in the landed folder layout."""
     df.write.mode("append").options(**(options or {})).partitionBy(*CALENDAR_COLUMNS).format(file_format).save(path)

@@ -38,6 +38,19 @@ LATENESS = "10 minutes"
 REPLAY_HORIZON = "7 days"
 FORMATS = ("parquet", "orc", "csv", "json")
 
+# CSV that reads back as written: header, RFC 4180 quoting, nulls as \N so
+# they differ from empty text, white space kept (the writer trims by
+# default), instants to the microsecond.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def landed_schema(topic: str) -> StructType:
     """Schema of a landed table: the topic's fields, then the INT calendar columns."""
@@ -137,7 +150,7 @@ def start_landing(
         .option("checkpointLocation", checkpoint_path)
     )
     if file_format == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     if query_name:
         writer = writer.queryName(query_name)

@@ -101,6 +101,17 @@ def test_orc_and_csv_round_trip(spark, tmp_path):
     assert multiset(back) == multiset(want)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exports_round_trip_the_order_table(spark, tmp_path, scale):
+    from deliverlake.plans.exports import export_orders_csv, export_orders_orc
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    orders = spark.read.parquet(f"{root}/order_placed_events.parquet")
+    assert multiset(export_orders_orc(spark, root, str(tmp_path / "orc"))) == multiset(orders)
+    want = orders.withColumn("deliveryAddress", F.to_json("deliveryAddress", {"ignoreNullFields": "false"}))
+    assert multiset(export_orders_csv(spark, root, str(tmp_path / "csv"))) == multiset(want)
+
+
 def test_batch_append_doubles_and_refuses_sink_folder(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
     target = str(tmp_path / "archive")
