@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deliverlake.plans import broker, catalogue
+from deliverlake.plans import broker, catalogue, reviews
 from deliverlake.streaming import live
 from deliverlake.topics import REQUIRED_FIELDS, topic_schema
 from test_parse_brute_force import brute_force
@@ -158,8 +158,35 @@ def test_late_rows_by_hour(spark, tables_dir, recs):
     assert got == dict(want)
 
 
-def test_restaurant_merge(spark, tables_dir, recs):
-    landed = pq.read_table(f"{tables_dir}/restaurant_created_events.parquet", columns=["id", "timestamp", "name"]).to_pylist()
+def test_repair_comments_as_the_rule_says(spark, tables_dir):
+    import codecs
+
+    def rule(s):
+        if s is None or s == "":
+            return s
+        try:
+            return codecs.decode(s.encode("latin-1"), "unicode_escape").encode("latin-1").decode("utf-8").strip('"')
+        except (UnicodeError, ValueError):
+            return None
+
+    rows = reviews.repair_review_comments(spark, tables_dir).collect()
+    assert len(rows) == pq.read_metadata(f"{tables_dir}/review_events.parquet").num_rows
+    assert all(r.repaired == rule(r.comment) for r in rows)
+    assert any(r.comment and "\\" in r.comment and r.repaired for r in rows)
+
+
+def test_order_versions(spark, tables_dir):
+    table = pq.read_table(f"{tables_dir}/order_placed_events.parquet").to_pandas()
+    table = table[table.orderId.notna()].drop(columns=["year", "month", "day", "hour"])
+    distinct = table.astype(str).drop_duplicates()
+    want = distinct.groupby("orderId").size().to_dict()
+    got = {r.orderId: r.versions for r in catalogue.upsert_orders(spark, tables_dir).select("orderId", "versions").collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("topic", ["restaurant_created_events", "user_created_events"])
+def test_entity_merge(spark, tables_dir, recs, topic):
+    landed = pq.read_table(f"{tables_dir}/{topic}.parquet", columns=["id", "timestamp", "name"]).to_pylist()
     cand = {}
 
     def offer(key, order, name):
@@ -171,9 +198,10 @@ def test_restaurant_merge(spark, tables_dir, recs):
         micros = None if t is None else int(t.timestamp() * 1_000_000)
         offer(row["id"], (micros is not None, micros or 0, 0, 0, 0, 0), row["name"])
     for r, p in recs:
-        if r["topic"] == "restaurant_created_events":
+        if r["topic"] == topic:
             t = p["timestamp"]
             b = r["broker_time"].timestamp()
             offer(p["id"], (t is not None, t or 0, 1, b, r["kafka_partition"], r["kafka_offset"]), p["name"])
-    got = {r.id: r.name for r in catalogue.upsert_restaurants(spark, tables_dir).select("id", "name").collect()}
+    upsert = catalogue.upsert_restaurants if topic == "restaurant_created_events" else catalogue.upsert_customers
+    got = {r.id: r.name for r in upsert(spark, tables_dir).select("id", "name").collect()}
     assert got == {k: v[1] for k, v in cand.items()}
