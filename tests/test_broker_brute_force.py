@@ -1,6 +1,8 @@
 """Broker-record queries on the test tables against brute-force Python over the same records."""
 
 import datetime as dt
+import json
+import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -8,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deliverlake.plans import broker, catalogue, reviews
-from deliverlake.streaming import live
-from deliverlake.topics import REQUIRED_FIELDS, topic_schema
+from deliverlake.streaming import ingest, live
+from deliverlake.topics import REQUIRED_FIELDS, TOPICS, topic_schema
 from test_parse_brute_force import brute_force
 
 NULL_LAST = float("inf")
@@ -158,6 +160,71 @@ def test_late_rows_by_hour(spark, tables_dir, recs):
     assert got == dict(want)
 
 
+def quarantine_rule(value, schema):
+    if value is None:
+        return "null"
+    text = value.decode("utf-8", "replace")
+    if text.strip() == "":
+        return "empty"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    return "no_values" if all(v is None for v in brute_force(value, schema)) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_reasons_on_records(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = pq.read_table(f"{root}/topic_messages.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        if r["topic"] not in TOPICS:
+            continue
+        reason = quarantine_rule(r["value"], topic_schema(r["topic"]))
+        if reason:
+            want[(r["topic"], r["kafka_partition"], r["kafka_offset"])] = reason
+    got = {(g.topic, g.kafka_partition, g.kafka_offset): g.reason for g in broker.quarantine_bad_messages(spark, root).collect()}
+    assert got == want
+
+
+def test_rows_landed_per_topic(spark, tables_dir, recs):
+    want = defaultdict(lambda: [0, 0])
+    for r, p in recs:
+        want[r["topic"]][0] += 1
+        want[r["topic"]][1] += p["timestamp"] is None
+    got = {g.topic: [g.landed_rows, g.null_time_rows] for g in ingest.ingest_all_topics(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
+def test_stage_minutes_from_lifecycle(spark, tables_dir):
+    lc = broker.order_lifecycle(spark, tables_dir).select(
+        "restaurantId", "status",
+        *[F.unix_micros(c).alias(c) for c in ["placed_at", "prep_started_at", "ready_at", "picked_up_at", "delivered_at"]],
+    ).collect()
+    spans = {"to_prep": ("placed_at", "prep_started_at"), "prep": ("prep_started_at", "ready_at"),
+             "wait": ("ready_at", "picked_up_at"), "ride": ("picked_up_at", "delivered_at")}
+    acc = defaultdict(lambda: defaultdict(list))
+    for r in lc:
+        if r.restaurantId is None:
+            continue
+        acc[r.restaurantId]["orders"].append(1)
+        acc[r.restaurantId]["cancelled"].append(r.status == "cancelled")
+        for name, (a, b) in spans.items():
+            if r[a] is not None and r[b] is not None:
+                acc[r.restaurantId][name].append((r[b] - r[a]) / 60e6)
+    got = {g.restaurantId: g for g in broker.restaurant_stage_minutes(spark, tables_dir).collect()}
+    assert set(got) == set(acc)
+    for rid, a in acc.items():
+        g = got[rid]
+        assert g.orders == len(a["orders"]) and g.cancelled == sum(a["cancelled"])
+        for name in spans:
+            vals = a[name]
+            assert g[name] == (pytest.approx(sum(vals) / len(vals)) if vals else None)
+
+
 def test_repair_comments_as_the_rule_says(spark, tables_dir):
     import codecs
 
