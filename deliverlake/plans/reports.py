@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverlake.plans import deliveries, orders, reviews
-from deliverlake.session import run_folder
+from deliverlake.session import analytics_defaults, run_folder
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -114,6 +114,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("reports", nargs="*", default=list(REPORTS), choices=list(REPORTS))
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("deliverlake-reports").getOrCreate()
+    analytics_defaults(spark)
     for name in args.reports:
         REPORTS[name](spark, args.root, f"{args.out.rstrip('/')}/{name}").show(truncate=False)
 

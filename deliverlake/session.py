@@ -42,12 +42,20 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def analytics_defaults(spark: SparkSession) -> None:
-    """Settings the jobs rely on: UTC session zone and adaptive execution.
-
-    Calendar columns are computed zone-free, but streaming windows, printed
-    instants and text parsing of zone-less instants follow the session zone.
+    """Settings the command-line jobs start with.
+
+    UTC session zone (calendar columns are computed zone-free, but printed
+    instants and text parsing of zone-less instants follow the session
+    zone); adaptive execution with skew-join splitting and partition
+    coalescing; and the RocksDB state store, which keeps the state of
+    streaming windows, de-duplication and joins on local disk rather than on
+    the JVM heap (the checkpoint still holds every committed version).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlake.session import run_folder
+from deliverlake.session import analytics_defaults, run_folder
 from deliverlake.sources.broker import captured_stream, kafka_stream
 from deliverlake.streaming.landing import (
     DEFAULT_TRIGGER,
@@ -215,7 +215,7 @@ def ingest_review_events(spark: SparkSession, root: str) -> DataFrame:
 
 def main() -> None:
     spark = SparkSession.builder.appName("deliverlake-ingest").getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    analytics_defaults(spark)
     run_kafka_ingestion(spark, IngestSettings.from_env())
 
 
