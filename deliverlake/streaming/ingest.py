@@ -146,70 +146,87 @@ def ingest_topic(spark: SparkSession, root: str, topic: str, out: str | None = N
 
 
 def ingest_user_created_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land new and re-announced customers (location, diet, order frequency)."""
     return ingest_topic(spark, root, "user_created_events")
 
 
 def ingest_restaurant_created_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land restaurant announcements (location, ratings, preparation times, capacity)."""
     return ingest_topic(spark, root, "restaurant_created_events")
 
 
 def ingest_delivery_partner_created_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land courier announcements (rating, speed, experience)."""
     return ingest_topic(spark, root, "delivery_partner_created_events")
 
 
 def ingest_menu_item_created_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land menu item announcements (price, category, preparation)."""
     return ingest_topic(spark, root, "menu_item_created_events")
 
 
 def ingest_order_placed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land placed orders (items, amount, payment, delivery address)."""
     return ingest_topic(spark, root, "order_placed_events")
 
 
 def ingest_order_preparation_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land kitchen starts of orders."""
     return ingest_topic(spark, root, "order_preparation_events")
 
 
 def ingest_order_ready_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land orders becoming ready for pickup."""
     return ingest_topic(spark, root, "order_ready_events")
 
 
 def ingest_delivery_partner_assignment_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land courier assignments with their pickup estimate."""
     return ingest_topic(spark, root, "delivery_partner_assignment_events")
 
 
 def ingest_order_pickup_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land order pickups with their delivery estimate."""
     return ingest_topic(spark, root, "order_pickup_events")
 
 
 def ingest_partner_location_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land courier location pings (position, status, speed)."""
     return ingest_topic(spark, root, "partner_location_events")
 
 
 def ingest_order_in_transit_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land positions of orders on their way."""
     return ingest_topic(spark, root, "order_in_transit_events")
 
 
 def ingest_delivery_status_check_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land delivery status polls and their next poll time."""
     return ingest_topic(spark, root, "delivery_status_check_events")
 
 
 def ingest_order_delivery_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land deliveries with estimated and actual delivery time."""
     return ingest_topic(spark, root, "order_delivery_events")
 
 
 def ingest_order_cancellation_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land order cancellations."""
     return ingest_topic(spark, root, "order_cancellation_events")
 
 
 def ingest_user_behaviour_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land customer behaviour updates (order frequency, last order time)."""
     return ingest_topic(spark, root, "user_behaviour_events")
 
 
 def ingest_restaurant_status_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land restaurant status updates (current capacity and preparation time)."""
     return ingest_topic(spark, root, "restaurant_status_events")
 
 
 def ingest_review_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land reviews (food, delivery and overall ratings and a comment)."""
     return ingest_topic(spark, root, "review_events")
 
 
