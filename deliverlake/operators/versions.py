@@ -45,12 +45,15 @@ def current_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> D
 
     Rows with a null ``orderId`` are dropped. ``columns`` limits the columns
     carried through the shuffle to those a query needs (the key and the
-    ordering columns are always kept); remaining ties are broken by them.
+    ordering columns are always kept). Versions still tied are told apart by
+    a hash of the whole event, taken before narrowing, so every query picks
+    the same version of an order whichever columns it carries.
     """
-    if columns is not None:
-        keep = list(dict.fromkeys(["orderId", "timestamp", "totalAmount", *columns]))
-        orders = orders.select(*keep)
-    return latest_by_key(orders, ["orderId"], [F.col("timestamp"), F.col("totalAmount")])
+    tie = F.xxhash64(*[F.col(f"`{c}`") for c in orders.columns]).alias("_tie")
+    keep = list(dict.fromkeys(["orderId", "timestamp", "totalAmount", *(columns or orders.columns)]))
+    narrow = orders.select(*keep, tie)
+    latest = latest_by_key(narrow, ["orderId"], [F.col("timestamp"), F.col("totalAmount"), F.col("_tie")])
+    return latest.drop("_tie")
 
 
 def current_entities(df: DataFrame, key: str = "id") -> DataFrame:
