@@ -281,3 +281,72 @@ def restaurant_live_status(spark: SparkSession, root: str, out: str | None = Non
     applied.write.mode("errorifexists").parquet(f"{folder}/applied")
     table = write_snapshot(state, f"{folder}/status", key="restaurantId")
     return table.select(*STATUS_COLUMNS)
+
+
+# --- reference SQL (DuckDB over views named after the tables) -----------------
+# Records are parsed with DuckDB's JSON functions under the same rules: a body
+# that is not valid UTF-8 or not one JSON object gives nulls; text fields take
+# JSON strings; instants are zoned ISO text or integer epoch seconds.
+
+
+def _records_sql(topics: Iterable[str]) -> str:
+    names = ", ".join(f"'{t}'" for t in topics)
+    return f"""
+SELECT topic, CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS o
+FROM (SELECT topic, try(decode(value)) AS s
+      FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM topic_messages
+            WHERE topic IN ({names})))
+"""
+
+
+def _text_sql(field: str) -> str:
+    return f"CASE WHEN json_type(o, '$.{field}') = 'VARCHAR' THEN json_extract_string(o, '$.{field}') END"
+
+
+def _instant_sql(field: str) -> str:
+    return (
+        f"CASE json_type(o, '$.{field}') "
+        f"WHEN 'VARCHAR' THEN try_cast(json_extract_string(o, '$.{field}') AS TIMESTAMPTZ) "
+        # Exact integer microseconds: DuckDB's to_timestamp goes through a double.
+        f"WHEN 'BIGINT' THEN CAST(make_timestamp(CAST(json_extract(o, '$.{field}') AS BIGINT) * 1000000) AS TIMESTAMPTZ) "
+        f"WHEN 'UBIGINT' THEN CAST(make_timestamp(CAST(json_extract(o, '$.{field}') AS BIGINT) * 1000000) AS TIMESTAMPTZ) END"
+    )
+
+
+ORDER_LIFECYCLE_SQL = f"""
+WITH p AS (SELECT topic, {_text_sql('orderId')} AS orderId, {_text_sql('restaurantId')} AS rid,
+                  {_instant_sql('timestamp')} AS ts, {_instant_sql('prepStartTime')} AS prep,
+                  {_instant_sql('pickupTime')} AS pick, {_instant_sql('actualDeliveryTime')} AS act,
+                  {_instant_sql('cancellationTime')} AS canc
+           FROM ({_records_sql(LIFECYCLE_TOPICS)}))
+SELECT orderId,
+       first(rid ORDER BY ts NULLS LAST) FILTER (WHERE topic = 'order_placed_events') AS restaurantId,
+       min(ts) FILTER (WHERE topic = 'order_placed_events') AS placed_at,
+       min(prep) FILTER (WHERE topic = 'order_preparation_events') AS prep_started_at,
+       min(pick) FILTER (WHERE topic = 'order_ready_events') AS ready_at,
+       min(ts) FILTER (WHERE topic = 'delivery_partner_assignment_events') AS assigned_at,
+       min(pick) FILTER (WHERE topic = 'order_pickup_events') AS picked_up_at,
+       min(act) FILTER (WHERE topic = 'order_delivery_events') AS delivered_at,
+       min(canc) FILTER (WHERE topic = 'order_cancellation_events') AS cancelled_at,
+       CASE WHEN bool_or(topic = 'order_delivery_events') THEN 'delivered'
+            WHEN bool_or(topic = 'order_cancellation_events') THEN 'cancelled' ELSE 'open' END AS status
+FROM p
+WHERE orderId IS NOT NULL
+GROUP BY orderId
+"""
+
+CANCELLATION_RATE_BY_RESTAURANT_SQL = f"""
+WITH p AS (SELECT topic, {_text_sql('orderId')} AS orderId, {_text_sql('restaurantId')} AS rid,
+                  {_instant_sql('timestamp')} AS ts
+           FROM ({_records_sql(['order_placed_events', 'order_cancellation_events'])})),
+     per AS (SELECT orderId,
+                    first(rid ORDER BY ts NULLS LAST) FILTER (WHERE topic = 'order_placed_events') AS rid,
+                    bool_or(topic = 'order_placed_events') AS placed,
+                    bool_or(topic = 'order_cancellation_events') AS cancelled
+             FROM p WHERE orderId IS NOT NULL GROUP BY orderId)
+SELECT rid AS restaurantId, count(*) AS orders, count(*) FILTER (WHERE cancelled) AS cancelled,
+       count(*) FILTER (WHERE cancelled) / count(*) AS share
+FROM per
+WHERE placed AND rid IS NOT NULL
+GROUP BY 1
+"""

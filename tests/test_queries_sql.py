@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deliverlake.plans import catalogue, couriers, deliveries, exports, orders, reviews
+from deliverlake.plans import broker, catalogue, couriers, deliveries, exports, orders, reviews
 
 TABLES = [
+    "topic_messages",
     "order_placed_events", "order_delivery_events", "review_events", "partner_location_events",
     "restaurant_created_events", "menu_item_created_events", "delivery_partner_created_events", "user_created_events",
 ]
@@ -46,6 +47,8 @@ CASES = [
     (catalogue.frequent_menu_items, catalogue.FREQUENT_MENU_ITEMS_SQL),
     (deliveries.delivery_distance_vs_minutes, deliveries.DELIVERY_DISTANCE_VS_MINUTES_SQL),
     (exports.archive_batch_append, exports.ARCHIVE_TWICE_SQL),
+    (broker.order_lifecycle, broker.ORDER_LIFECYCLE_SQL),
+    (broker.cancellation_rate_by_restaurant, broker.CANCELLATION_RATE_BY_RESTAURANT_SQL),
 ]
 
 
