@@ -292,15 +292,18 @@ def restaurant_live_status(spark: SparkSession, root: str, out: str | None = Non
 def _records_sql(topics: Iterable[str]) -> str:
     names = ", ".join(f"'{t}'" for t in topics)
     return f"""
-SELECT topic, CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS o
-FROM (SELECT topic, try(decode(value)) AS s
-      FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, value FROM topic_messages
+SELECT topic, broker_time, CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS o
+FROM (SELECT topic, broker_time, try(decode(value)) AS s
+      FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, value, broker_time FROM topic_messages
             WHERE topic IN ({names})))
 """
 
 
 def _text_sql(field: str) -> str:
-    return f"CASE WHEN json_type(o, '$.{field}') = 'VARCHAR' THEN json_extract_string(o, '$.{field}') END"
+    return (
+        f"CASE WHEN json_type(o, '$.{field}') = 'VARCHAR' THEN json_extract_string(o, '$.{field}') "
+        f"WHEN json_type(o, '$.{field}') <> 'NULL' THEN CAST(json_extract(o, '$.{field}') AS VARCHAR) END"
+    )
 
 
 def _instant_sql(field: str) -> str:
@@ -335,6 +338,48 @@ WHERE orderId IS NOT NULL
 GROUP BY orderId
 """
 
+RESTAURANT_STAGE_MINUTES_SQL = f"""
+WITH lc AS ({ORDER_LIFECYCLE_SQL})
+SELECT restaurantId, count(*) AS orders,
+       avg((epoch_us(prep_started_at) - epoch_us(placed_at)) / 60000000.0) AS to_prep,
+       avg((epoch_us(ready_at) - epoch_us(prep_started_at)) / 60000000.0) AS prep,
+       avg((epoch_us(picked_up_at) - epoch_us(ready_at)) / 60000000.0) AS wait,
+       avg((epoch_us(delivered_at) - epoch_us(picked_up_at)) / 60000000.0) AS ride,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled
+FROM lc
+WHERE restaurantId IS NOT NULL
+GROUP BY 1
+"""
+
+REQUIRED_FIELD_VIOLATIONS_SQL = f"""
+WITH p AS (SELECT topic,
+                  CASE topic WHEN 'order_placed_events' THEN {_text_sql('orderId')} ELSE {_text_sql('id')} END AS v
+           FROM ({_records_sql(REQUIRED_FIELDS)}))
+SELECT topic, CASE topic WHEN 'order_placed_events' THEN 'orderId' ELSE 'id' END AS field,
+       count(*) AS records, count(*) FILTER (WHERE v IS NULL) AS violations
+FROM p
+GROUP BY topic
+"""
+
+LANDED_ROWS_PER_TOPIC_SQL = f"""
+WITH p AS (SELECT topic, {_instant_sql('timestamp')} AS ts FROM ({_records_sql(TOPICS)}))
+SELECT topic, count(*) AS landed_rows, count(*) FILTER (WHERE ts IS NULL) AS null_time_rows
+FROM p
+GROUP BY topic
+"""
+
+LATE_ROWS_BY_HOUR_SQL = f"""
+WITH p AS (SELECT {_instant_sql('timestamp')} AS ts, broker_time FROM ({_records_sql(['order_placed_events'])})),
+     c AS (SELECT DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000.0) AS INTEGER) AS d,
+                  CAST(floor(((epoch_us(ts) // 1000000) % 86400) / 3600) AS INTEGER) AS h,
+                  epoch_us(broker_time) - epoch_us(ts) > 600000000 AS late
+           FROM p)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       h AS hour, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows
+FROM c
+GROUP BY 1, 2, 3, 4
+"""
+
 CANCELLATION_RATE_BY_RESTAURANT_SQL = f"""
 WITH p AS (SELECT topic, {_text_sql('orderId')} AS orderId, {_text_sql('restaurantId')} AS rid,
                   {_instant_sql('timestamp')} AS ts

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deliverlake.plans import broker, catalogue, couriers, deliveries, exports, orders, reviews
+from deliverlake.streaming import ingest, live
 
 TABLES = [
     "topic_messages",
@@ -49,6 +50,10 @@ CASES = [
     (exports.archive_batch_append, exports.ARCHIVE_TWICE_SQL),
     (broker.order_lifecycle, broker.ORDER_LIFECYCLE_SQL),
     (broker.cancellation_rate_by_restaurant, broker.CANCELLATION_RATE_BY_RESTAURANT_SQL),
+    (broker.restaurant_stage_minutes, broker.RESTAURANT_STAGE_MINUTES_SQL),
+    (broker.required_field_violations, broker.REQUIRED_FIELD_VIOLATIONS_SQL),
+    (ingest.ingest_all_topics, broker.LANDED_ROWS_PER_TOPIC_SQL),
+    (live.late_rows_by_hour, broker.LATE_ROWS_BY_HOUR_SQL),
 ]
 
 
