@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,15 +35,18 @@ from deliverlake.session import run_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-REMEMBERED = 400_000
+#: Encoded pieces a worker remembers before it starts anew.
+REMEMBERED = 1_000_000
 _NULL_ID = -(1 << 63)
+_CLOSING = ".,;:!?"
 
 
 class WordEncoder:
     """Encodes with the tokenizers library, each piece between spaces once.
 
-    The vocabulary drops white space and no token or rule reaches across it, so
-    a text's ids are those of its pieces, one after the other.
+    The vocabulary ignores case and drops white space, and no token or rule
+    reaches across it, so a text's ids are those of its lower-case pieces, one
+    after the other.
     """
 
     def __init__(self, spec: str):
@@ -53,17 +57,26 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.typecode = "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if "<|" not in text and "Σ" not in text:  # special tokens keep their case, and a final sigma is not the library's
+            text = text.lower()
         pieces = text.replace("\n", " ").split(" ")
-        new = list({p for p in pieces if p not in self.known})
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(x.ids, self.dtype).tobytes() for x in found)))
+        found = list(map(self.known.get, pieces))
+        if None not in found:
+            return b"".join(found)
+        new = {p for p, ids in zip(pieces, found) if ids is None}
+        if len(self.known) + 3 * len(new) > REMEMBERED:
+            self.known.clear()
+            new = set(pieces)
+        # A small letter and a closing sign never share a token, so a word is encoded once for all signs after it.
+        ended = {p: (word, p[len(word) :]) for p in new if (word := p.rstrip(_CLOSING)) != p and word[-1:].isalpha() and word[-1].islower()}
+        parts = [p for p in (new - ended.keys()).union(*ended.values()) if p not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.known.update(zip(parts, (array(self.typecode, x.ids).tobytes() for x in encoded)))
+        self.known.update({p: self.known[word] + self.known[signs] for p, (word, signs) in ended.items()})
         return b"".join(map(self.known.__getitem__, pieces))
 
 

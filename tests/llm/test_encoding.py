@@ -44,6 +44,14 @@ def test_columns(spark):
     assert encoding.encode_documents(docs.limit(0)).count() == 0
 
 
+def test_lower_case_pieces_have_the_same_ids():
+    path = os.path.join(FOLDER, token_files.VOCABULARY)
+    own, library = token_files.WordEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x20000) if chr(c).lower() != chr(c) or 0x300 <= c < 0x370]
+    for text in [f"x{c}e\u0301{c} {c}" for c in letters]:
+        assert np.frombuffer(own.encode(text), own.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 @pytest.mark.parametrize("remembered", [400_000, 50])
 def test_token_files(spark, tmp_path, monkeypatch, remembered):
     monkeypatch.setattr(token_files, "REMEMBERED", remembered)
