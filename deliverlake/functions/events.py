@@ -1,7 +1,7 @@
 """Turning broker records into typed event rows.
 
-A record's ``value`` is the UTF-8 bytes of one JSON object. Parsing follows
-Spark's permissive JSON reader, which defines what the landed tables hold:
+A record's ``value`` is the UTF-8 bytes of one JSON object. What the landed
+tables hold follows from a strict reading of it:
 
 * one record always gives one row; a null, empty or malformed value, or
   anything but a JSON object, gives a row of nulls;
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructType
 
 from deliverlake.functions.time import calendar_columns
 from deliverlake.topics import CALENDAR_COLUMNS, topic_schema
@@ -32,9 +33,34 @@ def payload_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX",
+}
+_END = "end of text"
+
+
+def parse_strictly(text: Column, kind: DataType) -> Column:
+    """JSON ``text`` as ``kind``; null unless it is exactly one complete value of that shape.
+
+    Spark's reader stops after the first value and ignores what follows. Here
+    the text is put inside an object with an end marker behind it: a text that
+    stops early or goes on leaves the marker unread. A text that adds members of
+    its own to that object is told by their number, looked at only where an
+    object or array closes in front of a comma and a key.
+    """
+    wrapped = F.concat(F.lit('{"e":'), text, F.lit(f',"{_END}":1}}'))
+    whole = StructType().add("e", kind).add(_END, IntegerType())
+    read = F.from_json(wrapped, whole, _STRICT)
+    may_add = text.rlike(r'[\]}]\s*,\s*"')
+    alone = F.when(may_add, F.size(F.json_object_keys(wrapped)) == 2).otherwise(True)
+    return F.when((read[_END] == 1) & alone, read["e"])
+
+
 def parse_payload(text: Column, topic: str) -> Column:
-    """The topic's struct parsed from JSON text (permissive; never raises)."""
-    return F.from_json(text, topic_schema(topic))
+    """The topic's struct parsed from JSON text; never raises."""
+    return parse_strictly(text, topic_schema(topic))
 
 
 def with_calendar(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:

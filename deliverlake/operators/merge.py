@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deliverlake.operators.versions import latest_by_key
 
@@ -53,9 +54,23 @@ def read_snapshot(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def with_null_flags(schema: StructType, within: Column | None = None) -> list[Column]:
+    """Every field of ``schema``, members of structs too, each followed by whether it is null.
+
+    Spark's hashes skip nulls, so without the flags ``(5, null)`` and
+    ``(null, 5)`` would agree.
+    """
+    out = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`") if within is None else within[f.name]
+        out += with_null_flags(f.dataType, c) if isinstance(f.dataType, StructType) else [c]
+        out.append(c.isNull())
+    return out
+
+
+def row_hash(schema: StructType) -> Column:
     """A 64-bit hash of a whole row, to recognise exact repeats of an event."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+    return F.xxhash64(*with_null_flags(schema))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
@@ -67,6 +82,6 @@ def distinct_rows(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     be tens of kilobytes). Two different rows are merged only if they agree
     on every needed column and on both hashes.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
+    cols = with_null_flags(df.schema)
     hashed = df.select(*columns, F.xxhash64(*cols).alias("_h64"), F.hash(*cols).alias("_h32"))
     return hashed.dropDuplicates().drop("_h64", "_h32")

@@ -15,9 +15,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
 
-from deliverlake.functions.events import RECORD_COORDINATES, payload_text
+from deliverlake.functions.events import RECORD_COORDINATES, parse_strictly, payload_text
 from deliverlake.functions.time import minutes_between
 from deliverlake.operators.merge import write_snapshot
 from deliverlake.operators.versions import latest_by_key
@@ -79,7 +79,7 @@ def parse_union(records: DataFrame, topics: Iterable[str], only: Iterable[str] |
     """Records with ``e``: the struct of the union schema parsed from the payload."""
     topics = list(topics)
     schema = union_schema(topics, only)
-    return records.select(*keep, "topic", F.from_json(payload_text("value"), schema).alias("e"))
+    return records.select(*keep, "topic", parse_strictly(payload_text("value"), schema).alias("e"))
 
 
 def _by_topic(mapping: dict[str, Column], default: Column | None = None) -> Column:
@@ -98,7 +98,7 @@ def _all_null(topic: str, text: Column) -> Column:
     serialises to ``{}``; a null or empty text parses to no struct at all.
     The check costs one parse per record.
     """
-    serialised = F.to_json(F.from_json(text, topic_schema(topic)))
+    serialised = F.to_json(parse_strictly(text, topic_schema(topic)))
     return F.coalesce(serialised == F.lit("{}"), F.lit(True))
 
 
@@ -109,7 +109,7 @@ def quarantine_frame(records: DataFrame) -> DataFrame:
     # Only the branch of the record's own topic is evaluated.
     bad = parsed.where(_by_topic({t: _all_null(t, F.col("payload")) for t in TOPICS}))
     text = F.col("payload")
-    is_object = F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    is_object = parse_strictly(text, StructType().add("any", StringType())).isNotNull()
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(text.rlike(r"^\s*$"), F.lit("empty"))

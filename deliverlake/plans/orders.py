@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from deliverlake.functions.events import parse_strictly
 from deliverlake.functions.time import utc_date, utc_hour, utc_hour_start, utc_week_start
 from deliverlake.operators.stats import (
     auto_histogram,
@@ -112,8 +114,8 @@ def restaurant_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalised_text(c: str):
-    """Trimmed, lower-cased text, so that ' CASH' and 'cash' are one value."""
-    return F.lower(F.trim(F.col(c)))
+    """Lower-cased text without white space at its ends, so that ' CASH' and 'cash' are one value."""
+    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +132,7 @@ def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
 
 def item_list(c: str = "itemIds"):
     """``itemIds`` parsed as a JSON array of strings; null when it is not an array."""
-    return F.from_json(F.col(c), "ARRAY<STRING>")
+    return parse_strictly(F.col(c), ArrayType(StringType()))
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -60,15 +60,23 @@ def landed_schema(topic: str) -> StructType:
     return schema
 
 
-def drop_replays(records: DataFrame, replay_horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Streaming: one row per record coordinate within ``replay_horizon`` of broker time.
+ARRIVAL = "arrived_at"
 
-    The broker-time watermark must be the last one declared before this call,
-    since the de-duplication keys its state expiry on it.
+
+def with_arrival(records: DataFrame) -> DataFrame:
+    """``records`` with the instant their micro-batch began, as the first column."""
+    return records.select(F.current_timestamp().alias(ARRIVAL), "*")
+
+
+def drop_replays(arrived: DataFrame, replay_horizon: str = REPLAY_HORIZON) -> DataFrame:
+    """Streaming: one row per record coordinate within ``replay_horizon`` of its arrival.
+
+    Coordinates are forgotten by the time they were read, not by the record's
+    own times: a record that arrives now is never late, however old it is, so a
+    backfill of old captures lands in full. Of several watermarked columns
+    Spark takes the first, hence the place of the arrival column.
     """
-    return records.withWatermark("broker_time", replay_horizon).dropDuplicatesWithinWatermark(
-        list(RECORD_COORDINATES)
-    )
+    return arrived.withWatermark(ARRIVAL, replay_horizon).dropDuplicatesWithinWatermark(list(RECORD_COORDINATES))
 
 
 def parsed_stream(
@@ -81,13 +89,13 @@ def parsed_stream(
     """One topic's parsed rows, replays dropped, with the event-time watermark declared.
 
     Spark forbids declaring a watermark after a stateful operator, so the
-    event-time watermark on ``timestamp`` comes first and the broker-time one
+    event-time watermark on ``timestamp`` comes first and the arrival-time one
     used by the replay de-duplication second; the global watermark is the
     smaller of the two. ``replay_horizon=None`` skips the de-duplication.
     ``keep`` carries record columns along.
     """
-    carried = tuple(dict.fromkeys((*RECORD_COORDINATES, "broker_time", *keep)))
-    parsed = parse_topic(records.where(F.col("topic") == F.lit(topic)), topic, keep=carried)
+    carried = tuple(dict.fromkeys((ARRIVAL, *RECORD_COORDINATES, "broker_time", *keep)))
+    parsed = parse_topic(with_arrival(records).where(F.col("topic") == F.lit(topic)), topic, keep=carried)
     parsed = parsed.withWatermark("timestamp", lateness)
     return parsed if replay_horizon is None else drop_replays(parsed, replay_horizon)
 

@@ -29,15 +29,18 @@ from deliverlake.session import run_folder
 from deliverlake.sources.broker import captured_stream
 from deliverlake.streaming.ingest import records_path
 from deliverlake.streaming.landing import (
-    LATENESS,
     LandingLayout,
     drop_replays,
     read_landed,
     start_landing,
     supervise,
+    with_arrival,
 )
 
 CLOCK_SKEW_LIMIT_SECONDS = 3600
+#: A record up to an hour ahead of the broker is trusted and may push the latest
+#: event time that far; 10 minutes of lateness are counted from the time behind it.
+WATERMARK_DELAY = "70 minutes"
 PLACED = "order_placed_events"
 DELIVERED = "order_delivery_events"
 PINGS = "partner_location_events"
@@ -53,13 +56,13 @@ def trusted(parsed: DataFrame) -> DataFrame:
 def topic_events(records: DataFrame, topic: str, streaming: bool = True) -> DataFrame:
     """Trusted parsed events of one topic with record coordinates and broker time.
 
-    On a stream, the 10-minute event-time watermark is declared and copies of
+    On a stream, the event-time watermark is declared and copies of
     a record are dropped within it; on a batch, copies are dropped exactly.
     """
     keep = (*RECORD_COORDINATES, "broker_time")
     parsed = trusted(parse_topic(records.where(F.col("topic") == F.lit(topic)), topic, keep=keep))
     if streaming:
-        return parsed.withWatermark("timestamp", LATENESS).dropDuplicatesWithinWatermark(list(RECORD_COORDINATES))
+        return parsed.withWatermark("timestamp", WATERMARK_DELAY).dropDuplicatesWithinWatermark(list(RECORD_COORDINATES))
     return parsed.dropDuplicates(list(RECORD_COORDINATES))
 
 
@@ -176,7 +179,7 @@ def dedup_orders_frame(records: DataFrame) -> DataFrame:
     events = trusted(
         parse_topic(records.where(F.col("topic") == F.lit(PLACED)), PLACED, keep=(*RECORD_COORDINATES, "broker_time"))
     ).where(F.col("orderId").isNotNull())
-    events = events.withWatermark("timestamp", LATENESS).select(
+    events = events.withWatermark("timestamp", WATERMARK_DELAY).select(
         "orderId", "timestamp", "customerId", "restaurantId", "totalAmount", "broker_time", "kafka_partition", "kafka_offset"
     )
     return events.groupBy("orderId").applyInPandasWithState(
@@ -233,7 +236,7 @@ def stream_placed_delivered_join(spark: SparkSession, root: str, out: str | None
 
 def payload_frame(records: DataFrame) -> DataFrame:
     """Each record once, with its message body as text, before any parsing."""
-    uniq = drop_replays(records)
+    uniq = drop_replays(with_arrival(records))
     return uniq.select(*RECORD_COORDINATES, "broker_time", payload_text("value").alias("payload"))
 
 

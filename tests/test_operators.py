@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from deliverlake.functions.text import repair_escaped_text, repair_one
+from deliverlake.functions.text import repair_escaped_text
 from deliverlake.operators.sequences import gap_sessions, with_previous
 from deliverlake.operators.versions import current_orders, latest_by_key
 
@@ -45,6 +45,14 @@ def test_distinct_rows_matches_drop_duplicates(spark):
     assert got == want and len(got) == 3
 
 
+def test_distinct_rows_tells_nulls_of_neighbours_apart(spark):
+    from deliverlake.operators.merge import distinct_rows
+
+    rows = [("a", 5.0, None, (1.0, None)), ("a", None, 5.0, (1.0, None)), ("a", None, 5.0, (None, 1.0)), ("a", None, 5.0, (None, 1.0))]
+    df = spark.createDataFrame(rows, "k string, x double, y double, at struct<lat: double, lon: double>")
+    assert distinct_rows(df, ["k"]).count() == 3
+
+
 def test_latest_by_key_counts(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
     got = {r.k: (r.v, r.n) for r in latest_by_key(df, ["k"], [F.col("v")], {"n": F.count(F.lit(1))}).collect()}
@@ -115,10 +123,26 @@ def test_gap_sessions_match_brute_force(spark, parts):
         ("café", None),
         ("€", None),
         ("ends\\", None),
+        ("a\\\nb\\n\\r\\a\\b\\f\\v\\'", "ab\n\r\a\b\f\v'"),
+        ("\\7x\\07x\\0071", "\ax\ax\a1"),
+        ("\\400", None),
+        ("\\x4", None),
+        ("\\xzz", None),
+        ("\\u00c3\\U000000a9 \\\\u00c3", "é \\u00c3"),
+        ("\\N{LATIN SMALL LETTER A}\\N{DIGIT ONE}", "a1"),
+        ("\\N{NO SUCH NAME}", None),
+        ("\\N", None),
+        ("\\u12", None),
+        ("\\u20ac", None),
+        ("\\U0000004", None),
+        (' "x" ', ' "x" '),
+        ("\u00c3\u00a9\\q", "é\\q"),
+        ("long \\303\\251 " * 5000, "long é " * 5000),
     ],
 )
-def test_repair_one(raw, want):
-    assert repair_one(raw) == want
+def test_repair(spark, raw, want):
+    got = spark.createDataFrame([(raw,)], "c string").select(repair_escaped_text(F.col("c")).alias("r")).first().r
+    assert got == want
 
 
 def test_repair_column_and_strict(spark):
