@@ -47,14 +47,14 @@ BLOCK_WORDS = 1_000_000
 
 _RUN = 3
 _FILTER_BITS = 22
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"\w+")
 _MATCH = ArrayType(
     StructType().add("item", IntegerType()).add("first_word", IntegerType()).add("n_words", IntegerType()).add("edits", IntegerType())
 )
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    found = _WORD.findall((text or "").lower())
+    found = _WORD.findall((text or "").lower().replace("_", " "))
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
