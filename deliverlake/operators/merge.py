@@ -1,23 +1,30 @@
 """Upserts into keyed tables stored as Parquet, without a table format.
 
-A merge reads the current table, combines it with the incoming rows, keeps
-the winning row per key and writes the result as a new snapshot folder; the
-previous snapshot stays untouched until the caller retires it, so a failed
-merge never leaves a half-written table. The winner is chosen by a grouped
-``max`` over ``(ordering..., row)``, which is partially aggregated before the
-shuffle. Latest-wins is idempotent: merging the same input again, or a
-table into itself, changes nothing.
+A keyed table is a folder of numbered snapshots. A merge reads the current
+snapshot, combines it with the incoming rows, keeps the winning row per key,
+writes the result as the next snapshot and marks it complete. Readers follow
+the newest complete one, so a merge that fails half-way changes nothing for
+them; older snapshots stay until whoever runs the table retires them. One
+merge may write to a table at a time: of two at once, one fails.
+
+The winner is chosen by a grouped ``max`` over ``(ordering..., row)``, which is
+partially aggregated before the shuffle. Latest-wins is idempotent: merging
+the same input again, or a table into itself, changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deliverlake.operators.versions import latest_by_key
+from deliverlake.sources.files import child_names, create_marker, path_exists
+
+SNAPSHOT = "snapshot-"
+COMPLETE = "_COMPLETE"
 
 
 def latest_wins(
@@ -50,8 +57,28 @@ def write_snapshot(df: DataFrame, path: str, key: str | None = None) -> DataFram
     return df.sparkSession.read.parquet(path)
 
 
-def read_snapshot(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return spark.read.parquet(path) if path else None
+def _snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all snapshots of ``table``, newest first, unfinished ones included."""
+    names = child_names(spark, table)
+    return sorted((int(n[len(SNAPSHOT):]) for n in names if n.startswith(SNAPSHOT)), reverse=True)
+
+
+def read_current(spark: SparkSession, table: str, part: str) -> DataFrame | None:
+    """``part`` of the newest complete snapshot of ``table``; None before the first merge."""
+    for number in _snapshots(spark, table):
+        folder = f"{table}/{SNAPSHOT}{number}"
+        if path_exists(spark, f"{folder}/{COMPLETE}"):
+            return spark.read.parquet(f"{folder}/{part}")
+    return None
+
+
+def publish(spark: SparkSession, table: str, parts: Mapping[str, DataFrame], key: str | None = None) -> dict[str, DataFrame]:
+    """Write ``parts`` as the next snapshot of ``table``, make it current and return it read back."""
+    number = max(_snapshots(spark, table), default=0) + 1
+    folder = f"{table}/{SNAPSHOT}{number}"
+    written = {name: write_snapshot(df, f"{folder}/{name}", key) for name, df in parts.items()}
+    create_marker(spark, f"{folder}/{COMPLETE}")
+    return written
 
 
 def with_null_flags(schema: StructType, within: Column | None = None) -> list[Column]:

@@ -43,19 +43,16 @@ def latest_by_key(
 def current_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current version of each order: latest ``timestamp`` (null oldest), ties to the larger ``totalAmount``.
 
-    Rows with a null ``orderId`` are dropped. ``columns`` limits the columns
-    carried through the shuffle to those a query needs (the key and the
-    ordering columns are always kept). Versions still tied are told apart by
-    a hash of the whole event, taken before narrowing, so every query picks
-    the same version of an order whichever columns it carries.
+    Rows with a null ``orderId`` are dropped. ``columns`` names what a query
+    needs (all columns when None); only those, the key and the ordering columns
+    are read and shuffled. Versions still tied are told apart by the carried
+    columns, so queries that carry different ones may pick different versions.
     """
-    tie = F.xxhash64(*[F.col(f"`{c}`") for c in orders.columns]).alias("_tie")
     keep = list(dict.fromkeys(["orderId", "timestamp", "totalAmount", *(columns or orders.columns)]))
-    narrow = orders.select(*keep, tie)
-    latest = latest_by_key(narrow, ["orderId"], [F.col("timestamp"), F.col("totalAmount"), F.col("_tie")])
-    return latest.drop("_tie")
+    return latest_by_key(orders.select(*keep), ["orderId"], [F.col("timestamp"), F.col("totalAmount")])
 
 
-def current_entities(df: DataFrame, key: str = "id") -> DataFrame:
-    """The latest announcement per id (latest ``timestamp``, null oldest)."""
-    return latest_by_key(df, [key], [F.col("timestamp")])
+def current_entities(df: DataFrame, columns: Sequence[str] | None = None, key: str = "id") -> DataFrame:
+    """The latest announcement per id (latest ``timestamp``, null oldest), with only ``columns`` read if given."""
+    keep = list(dict.fromkeys([key, "timestamp", *(columns or df.columns)]))
+    return latest_by_key(df.select(*keep), [key], [F.col("timestamp")])

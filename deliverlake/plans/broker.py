@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, Struc
 
 from deliverlake.functions.events import RECORD_COORDINATES, parse_strictly, payload_text
 from deliverlake.functions.time import minutes_between
-from deliverlake.operators.merge import write_snapshot
+from deliverlake.operators.merge import publish, read_current, write_snapshot
 from deliverlake.operators.versions import latest_by_key
 from deliverlake.session import run_folder
 from deliverlake.sources.broker import captured_records
@@ -241,17 +241,33 @@ STATUS_TOPIC = "restaurant_status_events"
 STATUS_COLUMNS = ("restaurantId", "updated_at", "capacity", "prepTime", "updates")
 
 
+def offset_sets(records: DataFrame) -> DataFrame:
+    """Which records there are, as one bitmap per block of 32,768 offsets of a topic's partition."""
+    return records.groupBy("topic", "kafka_partition", F.bitmap_bucket_number("kafka_offset").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("kafka_offset")).alias("offsets")
+    )
+
+
+def not_in_sets(records: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``records`` whose offsets are missing from ``sets``."""
+    at = F.bitmap_bit_position("kafka_offset")
+    byte = F.conv(F.hex(F.substring("offsets", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    seen = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    blocks = records.withColumn("block", F.bitmap_bucket_number("kafka_offset"))
+    return blocks.join(sets, ["topic", "kafka_partition", "block"], "left").where(~seen).select(*records.columns)
+
+
 def merge_live_status(state: DataFrame | None, applied: DataFrame | None, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert status records into the status table keyed by restaurantId.
 
-    ``applied`` lists the coordinates of records already merged, so a re-run
-    over the same records changes nothing; an older record never replaces a
-    newer one (latest ``timestamp``, then broker time, partition, offset).
-    Returns the new state and the records now applied.
+    ``applied`` tells which records are already merged (see ``offset_sets``;
+    about one bit a record), so a re-run over the same records changes nothing;
+    an older record never replaces a newer one (latest ``timestamp``, then
+    broker time, partition, offset). Returns the new state and the records now
+    applied.
     """
-    recs = records.where(F.col("topic") == STATUS_TOPIC)
-    if applied is not None:
-        recs = recs.join(applied, ["topic", "kafka_partition", "kafka_offset"], "left_anti")
+    status = records.where(F.col("topic") == STATUS_TOPIC)
+    recs = status if applied is None else not_in_sets(status, applied)
     parsed = parse_union(recs, [STATUS_TOPIC], keep=("broker_time", "kafka_partition", "kafka_offset"))
     rows = parsed.select(
         F.col("e.restaurantId").alias("restaurantId"),
@@ -268,19 +284,23 @@ def merge_live_status(state: DataFrame | None, applied: DataFrame | None, record
         fresh = latest_by_key(fresh, ["restaurantId"], order, extra_aggs={"_all": F.sum("updates")}).withColumn(
             "updates", F.col("_all")
         ).drop("_all")
-    new_applied = recs.select(*RECORD_COORDINATES).distinct()
+    sets = offset_sets(status)
     if applied is not None:
-        new_applied = applied.unionByName(new_applied)
-    return fresh, new_applied
+        both = applied.unionByName(sets)
+        sets = both.groupBy("topic", "kafka_partition", "block").agg(F.bitmap_or_agg("offsets").alias("offsets"))
+    return fresh, sets
 
 
 def restaurant_live_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each restaurant's current capacity and prep time, upserted from its status records."""
+    """Each restaurant's current capacity and prep time, upserted from its status records.
+
+    With ``out``, the status table standing there is merged into and moves on to a new snapshot.
+    """
     folder = out or run_folder(spark, "restaurant-live-status")
-    state, applied = merge_live_status(None, None, load_records(spark, root, [STATUS_TOPIC]))
-    applied.write.mode("errorifexists").parquet(f"{folder}/applied")
-    table = write_snapshot(state, f"{folder}/status", key="restaurantId")
-    return table.select(*STATUS_COLUMNS)
+    standing = read_current(spark, folder, "status"), read_current(spark, folder, "applied")
+    state, applied = merge_live_status(*standing, load_records(spark, root, [STATUS_TOPIC]))
+    written = publish(spark, folder, {"status": state, "applied": applied})
+    return written["status"].select(*STATUS_COLUMNS)
 
 
 # --- reference SQL (DuckDB over views named after the tables) -----------------

@@ -5,7 +5,8 @@ ORC and CSV exports keep the landed layout, ``year/month/day/hour`` folders
 same multiset of rows. CSV cannot hold structs, so point columns become JSON
 text; values with commas, quotes or line breaks are quoted, quotes doubled,
 surrounding white space kept, nulls written as ``\\N`` so that they stay
-distinct from empty text, and instants keep their microseconds (years beyond
+distinct from empty text (text that reads ``\\N`` itself gets one more
+backslash, taken off on reading), and instants keep their microseconds (years beyond
 9999 included).
 """
 
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deliverlake.session import run_folder
+from deliverlake.sources.files import path_exists
 from deliverlake.sources.landed import read_table
-from deliverlake.streaming.landing import CSV_OPTIONS, landed_schema, text_safe
+from deliverlake.streaming.landing import CSV_OPTIONS, landed_schema, restore_text, text_safe
 from deliverlake.topics import CALENDAR_COLUMNS
 
 def write_partitioned(df: DataFrame, path: str, file_format: str, options: dict[str, str] | None = None) -> None:
@@ -41,7 +43,8 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with a header in the landed layout and return the files read back."""
     flat = text_safe(df)
     write_partitioned(flat, path, "csv", CSV_OPTIONS)
-    return df.sparkSession.read.schema(csv_schema(df.schema)).options(**CSV_OPTIONS).csv(path).select(*df.columns)
+    back = df.sparkSession.read.schema(csv_schema(df.schema)).options(**CSV_OPTIONS).csv(path)
+    return restore_text(back).select(*df.columns)
 
 
 def _landed_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -65,13 +68,6 @@ class StreamingSinkFolderError(ValueError):
     """Raised when a batch append targets a folder written by a streaming file sink."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def append_batch(batch: DataFrame, path: str) -> None:
     """Append a batch to unpartitioned Parquet at ``path``; no de-duplication.
 
@@ -79,7 +75,7 @@ def append_batch(batch: DataFrame, path: str) -> None:
     trust the sink's commit log there, so appended files would be invisible.
     Appending is not idempotent; a retried append adds the rows again.
     """
-    if _exists(batch.sparkSession, f"{path.rstrip('/')}/_spark_metadata"):
+    if path_exists(batch.sparkSession, f"{path.rstrip('/')}/_spark_metadata"):
         raise StreamingSinkFolderError(f"{path} holds a streaming sink's output; append elsewhere")
     batch.write.mode("append").parquet(path)
 

@@ -113,6 +113,11 @@ def restaurant_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def count_orders(orders: DataFrame) -> int:
+    """How many orders there are, whatever number of versions each has."""
+    return orders.agg(F.countDistinct("orderId")).first()[0]
+
+
 def normalised_text(c: str):
     """Lower-cased text without white space at its ends, so that ' CASH' and 'cash' are one value."""
     return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
@@ -120,21 +125,29 @@ def normalised_text(c: str):
 
 def payment_method_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of orders and revenue per payment method, spellings merged."""
-    v = current_orders(load_orders(spark, root), ["paymentMethod"])
+    orders = load_orders(spark, root)
+    v = current_orders(orders, ["paymentMethod"])
     per = v.groupBy(normalised_text("paymentMethod").alias("method")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("totalAmount").alias("revenue")
     )
-    # The grouped result has one row per method (a handful), so the total is
-    # taken over it with an unpartitioned window.
-    total = F.sum("orders").over(Window.partitionBy())
+    total = F.lit(float(count_orders(orders)))
     return per.select("method", "orders", (F.col("orders") / total).alias("share"), "revenue")
 
 
 def item_list(c: str = "itemIds"):
-    """``itemIds`` parsed as a JSON array of strings; null when it is not an array."""
+    """``itemIds`` parsed as a JSON array, each element as text; null when it is not an array."""
     return parse_strictly(F.col(c), ArrayType(StringType()))
 
 
+def text_items(c: str = "itemIds"):
+    """``itemIds`` parsed as a JSON array of strings and nulls; null when it is anything else.
+
+    Once its strings and nulls are taken out, such an array is down to brackets, commas and white space.
+    """
+    frame = F.regexp_replace(F.col(c), r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|null', "")
+    return F.when(frame.rlike(r"^\s*\[[\s,]*\]\s*$"), item_list(c))
+
+
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Orders and mean order value by the number of items in the basket."""
     v = current_orders(load_orders(spark, root), ["itemIds"])

@@ -71,7 +71,7 @@ def restaurant_rating_check(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.col("foodRating").cast("double")).alias("mean_food"),
         F.avg(F.col("overallRating").cast("double")).alias("mean_overall"),
     )
-    shops = current_entities(read_table(spark, root, "restaurant_created_events")).select(
+    shops = current_entities(read_table(spark, root, "restaurant_created_events"), ["rating"]).select(
         F.col("id").alias("restaurantId"), F.col("rating").alias("declared_rating")
     )
     return per.join(shops, "restaurantId", "left")
@@ -87,7 +87,7 @@ def courier_rating_check(spark: SparkSession, root: str) -> DataFrame:
         F.avg(dr).alias("mean_delivery"),
         F.avg(F.when(dr.isNotNull(), F.when(dr < 3, 1.0).otherwise(0.0))).alias("low_share"),
     )
-    couriers = current_entities(read_table(spark, root, "delivery_partner_created_events")).select(
+    couriers = current_entities(read_table(spark, root, "delivery_partner_created_events"), ["rating"]).select(
         F.col("id").alias("deliveryPartnerId"), F.col("rating").alias("declared_rating")
     )
     return per.join(couriers, "deliveryPartnerId", "left")

@@ -94,17 +94,22 @@ def captured_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
+    after_millis: int | None = None,
 ) -> DataFrame:
     """Captured broker records as a stream that processes every file from the earliest.
 
     ``path`` is a folder (or glob) of record files; files that appear later
     are picked up by later micro-batches. A path ending in ``.parquet`` is
     taken as one file. ``max_files_per_trigger`` bounds a micro-batch, like
-    ``maxOffsetsPerTrigger`` does for Kafka.
+    ``maxOffsetsPerTrigger`` does for Kafka. ``after_millis`` leaves out the
+    files written up to that instant (milliseconds since 1970).
     """
     if path.rstrip("/").endswith(".parquet"):
         path = single_file_glob(path)
     reader = spark.readStream.schema(RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(*RECORD_COLUMNS)
+    records = reader.load(path)
+    if after_millis is not None:
+        records = records.where(F.unix_millis("_metadata.file_modification_time") > after_millis)
+    return records.select(*RECORD_COLUMNS)

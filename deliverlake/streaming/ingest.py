@@ -7,6 +7,8 @@ minute. The job is configured through settings (environment variables):
 * ``KAFKA_ADDRESS`` (default ``localhost``) and ``KAFKA_PORT`` (``9092``),
 * ``OUTPUT_PATH``: root folder of the landed tables,
 * ``CHECKPOINT_PATH``: root folder of the per-topic checkpoints,
+* ``S3_BUCKET``: bucket whose ``events`` and ``checkpoints`` folders serve where
+  the two settings above are missing,
 * ``STARTING_OFFSETS`` (``latest``) and ``TRIGGER`` (``1 minute``).
 
 If any topic's query fails, the others are stopped and the error is raised.
@@ -56,10 +58,11 @@ class IngestSettings:
     @classmethod
     def from_env(cls, env: Mapping[str, str] | None = None) -> "IngestSettings":
         env = os.environ if env is None else env
-        output = env.get("OUTPUT_PATH", "")
-        checkpoints = env.get("CHECKPOINT_PATH", "")
+        bucket = env.get("S3_BUCKET", "")
+        output = env.get("OUTPUT_PATH") or (bucket and f"s3a://{bucket}/events")
+        checkpoints = env.get("CHECKPOINT_PATH") or (bucket and f"s3a://{bucket}/checkpoints")
         if not output or not checkpoints:
-            raise ValueError("OUTPUT_PATH and CHECKPOINT_PATH must name shared folders")
+            raise ValueError("OUTPUT_PATH and CHECKPOINT_PATH must name shared folders, or S3_BUCKET a bucket")
         extra = {k[len("KAFKA_OPTION_"):].lower().replace("_", "."): v for k, v in env.items() if k.startswith("KAFKA_OPTION_")}
         return cls(
             kafka_address=env.get("KAFKA_ADDRESS", "localhost"),

@@ -11,10 +11,10 @@ on the event time -> append to ``<output>/<topic>`` partitioned by
   events are never dropped; they land in their own hour's folder.
 * Copies of one record (equal topic, partition and offset, as at-least-once
   capture produces) are dropped with ``dropDuplicatesWithinWatermark`` keyed
-  by the record's coordinates. Its state spans ``replay_horizon`` of broker
-  time, the broker's retention (7 days): a record cannot be re-delivered
-  after it has left the broker, and captured files may arrive in any order
-  within that span without a record being taken for late. Kafka hands each
+  by the record's coordinates. Its state spans ``replay_horizon`` after a
+  record was read, the broker's retention (7 days): a record cannot be
+  re-delivered after it has left the broker, and captured files may arrive in
+  any order without a record being taken for late. Kafka hands each
   offset to a query once, so Kafka landings switch this step (and its
   state) off with ``replay_horizon=None``.
 * Rows with a null ``timestamp`` are kept, under the null partition folders.
@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from deliverlake.functions.events import RECORD_COORDINATES, landed_projection, parse_topic
 from deliverlake.topics import CALENDAR_COLUMNS, TOPICS, topic_schema
@@ -39,7 +39,7 @@ REPLAY_HORIZON = "7 days"
 FORMATS = ("parquet", "orc", "csv", "json")
 
 # CSV that reads back as written: header, RFC 4180 quoting, nulls as \N so
-# they differ from empty text, white space kept (the writer trims by
+# they differ from empty text (text that looks like it gets one more backslash), white space kept (the writer trims by
 # default), instants to the microsecond.
 CSV_OPTIONS = {
     "header": "true",
@@ -115,19 +115,32 @@ def landing_frame(
 
 
 def text_safe(df: DataFrame) -> DataFrame:
-    """Struct columns as JSON text, for formats that cannot hold structs (CSV).
+    """Rows as CSV can hold them: structs as JSON text, and no text that reads as a null.
 
-    A null struct stays null; a null member is written as ``null`` inside.
+    A null struct stays null; a null member is written as ``null`` inside. Text
+    made of backslashes and a closing N gets one more backslash, which
+    ``restore_text`` takes off again.
     """
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, StructType):
             cols.append(F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name))
+        elif isinstance(f.dataType, StringType):
+            cols.append(F.regexp_replace(F.col(f"`{f.name}`"), r"\A(\\+N)\z", r"\\$1").alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
 
 
+def restore_text(df: DataFrame) -> DataFrame:
+    """Rows read from CSV with their text as it was before ``text_safe``."""
+    return df.select(*[
+        F.regexp_replace(F.col(f"`{f.name}`"), r"\A\\(\\+N)\z", "$1").alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+
+
 def start_landing(
     records: DataFrame,
     topic: str,

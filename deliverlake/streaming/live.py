@@ -14,6 +14,7 @@ always count and later ones may be dropped once their window has closed.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -27,6 +28,7 @@ from deliverlake.functions.events import RECORD_COORDINATES, parse_topic, payloa
 from deliverlake.functions.time import minutes_between
 from deliverlake.session import run_folder
 from deliverlake.sources.broker import captured_stream
+from deliverlake.sources.files import modified_millis, path_exists
 from deliverlake.streaming.ingest import records_path
 from deliverlake.streaming.landing import (
     LandingLayout,
@@ -240,10 +242,24 @@ def payload_frame(records: DataFrame) -> DataFrame:
     return uniq.select(*RECORD_COORDINATES, "broker_time", payload_text("value").alias("payload"))
 
 
-def topic_payload_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Raw broker records with the message body exposed as text and its position."""
+def topic_payload_text(
+    spark: SparkSession, root: str, out: str | None = None, starting_position: str = "earliest"
+) -> DataFrame:
+    """Raw broker records with the message body exposed as text and its position.
+
+    ``starting_position`` says where the first run into ``out`` begins:
+    ``earliest`` takes every captured record, ``latest`` only those captured
+    after that run began. Later runs go on from where the last one ended.
+    """
+    if starting_position not in ("earliest", "latest"):
+        raise ValueError(f"starting_position must be earliest or latest, not {starting_position!r}")
     folder = out or run_folder(spark, "payload-text")
-    frame = payload_frame(captured_stream(spark, records_path(root)))
+    since = None
+    if starting_position == "latest":
+        # Spark writes this file once, when a query starts for the first time.
+        begun = f"{folder}/checkpoint/metadata"
+        since = modified_millis(spark, begun) if path_exists(spark, begun) else time.time_ns() // 1_000_000
+    frame = payload_frame(captured_stream(spark, records_path(root), after_millis=since))
     run_bounded(frame, folder)
     return spark.read.schema(frame.schema).parquet(f"{folder}/table")
 

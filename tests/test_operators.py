@@ -21,18 +21,6 @@ def test_current_orders_latest_then_amount(spark):
     assert got == {"o1": 1.0, "o2": 4.0, "o3": 1.0}
 
 
-def test_current_orders_pick_the_same_version_whatever_they_carry(spark):
-    import os
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    orders = spark.read.parquet(f"{root}/order_placed_events.parquet")
-    full = {r.orderId: r for r in current_orders(orders).select("orderId", "restaurantId", "paymentMethod").collect()}
-    by_shop = {r.orderId: r.restaurantId for r in current_orders(orders, ["restaurantId"]).select("orderId", "restaurantId").collect()}
-    by_method = {r.orderId: r.paymentMethod for r in current_orders(orders, ["paymentMethod"]).select("orderId", "paymentMethod").collect()}
-    assert set(full) == set(by_shop) == set(by_method)
-    assert all(full[o].restaurantId == by_shop[o] and full[o].paymentMethod == by_method[o] for o in full)
-
-
 def test_distinct_rows_matches_drop_duplicates(spark):
     from deliverlake.operators.merge import distinct_rows
 

@@ -50,7 +50,9 @@ def test_zone_clusters_cover_orders(spark, tables_dir):
 
 def test_minutes_model_reports_held_out_metrics(spark, tables_dir):
     rows = {r.predictor: r for r in delivery_minutes_model(spark, tables_dir).collect()}
-    assert set(rows) == {"model", "mean_baseline"}
+    assert set(rows) == {"model", "mean_baseline", "median_baseline"}
     m, b = rows["model"], rows["mean_baseline"]
     assert m.test_rows > 0 and m.train_rows > m.test_rows
-    assert all(math.isfinite(v) for v in (m.rmse, m.mae, b.rmse, b.mae))
+    assert m.mae < b.mae and m.median_error < b.median_error
+    # Nothing in the tables sets slow deliveries apart, so the best constant is matched, not beaten.
+    assert m.median_error < 1.1 * rows["median_baseline"].median_error
