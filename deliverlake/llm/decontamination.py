@@ -152,17 +152,23 @@ class ItemIndex:
         words, best = word_hashes(text), {}
         for n, starts in self._windows(words).items():
             padded = np.concatenate([words, np.zeros(n, np.uint64)])
-            hashes, slack = self.by_hash[n], allowed_edits(n)
+            hashes, slack, places = self.by_hash[n], allowed_edits(n), {}
             for at in range(0, len(starts), 1024):
                 part = starts[at : at + 1024]
                 for start, column in zip(part.tolist(), walk_hashes(padded[part[:, None] + np.arange(n)], n).T.tolist()):
                     for item in {i for h in column for i in hashes.get(h, ())}:
-                        if item in best and best[item][0] == 0:
-                            continue
-                        low = max(0, start - slack)
-                        edits, first, end = least_edits(self.items[item], words[low : start + n + slack])
-                        if edits <= slack and (edits, low + first) < best.get(item, (slack + 1, 0))[:2]:
-                            best[item] = (edits, low + first, end - first)
+                        places.setdefault(item, []).append(start)
+            for item, found in places.items():
+                # Overlapping windows are compared in one go, in stretches of at most 64 windows' length.
+                found = np.array(found)
+                apart = (np.diff(found) > n) | (np.diff(found // (64 * n)) > 0)
+                for near in np.split(found, np.flatnonzero(apart) + 1):
+                    low = max(0, int(near[0]) - slack)
+                    edits, first, end = least_edits(self.items[item], words[low : near[-1] + n + slack])
+                    if edits <= slack and (edits, low + first) < best.get(item, (slack + 1, 0))[:2]:
+                        best[item] = (edits, low + first, end - first)
+                    if item in best and best[item][0] == 0:
+                        break
         return [{"item": i, "first_word": a, "n_words": n, "edits": e} for i, (e, a, n) in sorted(best.items())]
 
 
