@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -40,24 +41,24 @@ _PIECES = regex.compile(
 )
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class _Remembered(dict):
-    """Encoded pieces by piece; unknown ones are encoded on first use."""
+class Remembered(dict):
+    """Encoded pieces of text by piece; unknown ones are encoded on first use, and beyond ``limit`` it starts anew."""
 
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = REMEMBERED):
         super().__init__()
-        self.encode = encode
+        self.encode, self.limit = encode, limit
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.limit:
             self.clear()
-        self[piece] = found = np.array(self.encode(piece.encode()), "<u4").tobytes()
+        self[piece] = found = self.encode(piece)
         return found
 
 
@@ -66,7 +67,7 @@ class ByteBpe:
 
     def __init__(self, spec: str):
         loaded = json.loads(spec)
-        letters, vocab = _byte_letters(), loaded["model"]["vocab"]
+        letters, vocab = byte_letters(), loaded["model"]["vocab"]
         token_bytes = {i: bytes(letters[c] for c in t) for t, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
         #: By token id: the step at which merging forms it (-1 for single bytes) and its two halves.
@@ -92,7 +93,7 @@ class ByteBpe:
         sizes = np.array([len(token_bytes.get(i, b"")) for i in range(max(token_bytes) + 1)])
         self.offsets = np.append(0, np.cumsum(sizes))
         self.table = np.frombuffer(b"".join(token_bytes.get(i, b"") for i in range(len(sizes))), np.uint8)
-        self.pieces = _Remembered(self.encode_piece)
+        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def _stay_apart(self, left: int, right: int) -> bool:

@@ -18,7 +18,9 @@ first; repeated rows are all written; an empty table has no parts.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -27,9 +29,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deliverlake.llm.encoding import Remembered, byte_letters
 from deliverlake.llm.frames import materialize, table
 from deliverlake.session import run_folder
 
@@ -38,7 +42,7 @@ END_ID = 2
 #: Encoded pieces a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 _NULL_ID = -(1 << 63)
-_CLOSING = ".,;:!?"
+_LATIN = re.compile(r"[!-~À-ɏ]*")
 
 
 class WordEncoder:
@@ -46,7 +50,9 @@ class WordEncoder:
 
     The vocabulary ignores case and drops white space, and no token or rule
     reaches across it, so a text's ids are those of its lower-case pieces, one
-    after the other.
+    after the other. The vocabulary file also says how a piece falls into words
+    and signs; where that is beyond doubt (Latin script, no special token), only
+    those not met before go to the library's model.
     """
 
     def __init__(self, spec: str):
@@ -56,28 +62,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.split = regex.compile(json.loads(spec)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.typecode = "H" if self.dtype.itemsize == 2 else "I"
-        self.known: dict[str, bytes] = {}
+        self.pieces = Remembered(self._encode_piece, REMEMBERED)
+        self.words = Remembered(self._encode_word, REMEMBERED)
+
+    def _encode_word(self, word: str) -> bytes:
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array(self.typecode, [token.id for token in self.model.tokenize(shown)]).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if _LATIN.fullmatch(piece) and "<|" not in piece:
+            return b"".join(map(self.words.__getitem__, self.split(piece)))
+        return array(self.typecode, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if "<|" not in text and "Σ" not in text:  # special tokens keep their case, and a final sigma is not the library's
-            text = text.lower()
-        pieces = text.replace("\n", " ").split(" ")
-        found = list(map(self.known.get, pieces))
-        if None not in found:
-            return b"".join(found)
-        new = {p for p, ids in zip(pieces, found) if ids is None}
-        if len(self.known) + 3 * len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(pieces)
-        # A small letter and a closing sign never share a token, so a word is encoded once for all signs after it.
-        ended = {p: (word, p[len(word) :]) for p in new if (word := p.rstrip(_CLOSING)) != p and word[-1:].isalpha() and word[-1].islower()}
-        parts = [p for p in (new - ended.keys()).union(*ended.values()) if p not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.known.update(zip(parts, (array(self.typecode, x.ids).tobytes() for x in encoded)))
-        self.known.update({p: self.known[word] + self.known[signs] for p, (word, signs) in ended.items()})
-        return b"".join(map(self.known.__getitem__, pieces))
+        text = text.replace("\n", " ")
+        if "<|" in text or "Σ" in text:  # special tokens keep their case, and a final sigma is not the library's
+            pieces = [p if "<|" in p or "Σ" in p else p.lower() for p in text.split(" ")]
+        else:
+            pieces = text.lower().split(" ")
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
 
 _LOADED: dict[int, WordEncoder] = {}
