@@ -52,6 +52,22 @@ def test_lower_case_pieces_have_the_same_ids():
         assert np.frombuffer(own.encode(text), own.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_pieces_split_as_the_library_splits_them():
+    path = os.path.join(FOLDER, token_files.VOCABULARY)
+    own, library = token_files.WordEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    # Made-up texts: contractions, accents, digits, signs, control characters, special tokens, other scripts.
+    texts = [
+        "It's don't''re''s 'll'd x'tis a_b 1234 é&&& ª º ² ½ × ÷ ǅ ƻ ÿŸ ẞ",
+        "ΣΑΣ <|endoftext|>OK <| A|> İstanbul's",
+        "a\tb c\x85d\x1ce\u3000f",
+        "".join(map(chr, range(1, 0x250))),
+        "x".join(map(chr, range(0x21, 0x600))),
+        "",
+    ]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), own.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text[:50])
+
+
 @pytest.mark.parametrize("remembered", [400_000, 50])
 def test_token_files(spark, tmp_path, monkeypatch, remembered):
     monkeypatch.setattr(token_files, "REMEMBERED", remembered)
