@@ -233,9 +233,16 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, fp, component_id`` for every row; the group is named by its smallest ``doc_id``."""
+    """``doc_id, text_key, fp, root, component_id`` for every row.
+
+    The group is named by its smallest ``doc_id``; ``root`` tells groups apart
+    even where rows of two groups share that id. ``text_key`` is a hash of the text.
+    """
     printed = materialize(
-        docs.select(docs[doc_id].alias("doc_id"), fingerprint(docs[text].cast("binary")).alias("fp")), "fingerprints"
+        docs.select(
+            docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), fingerprint(docs[text].cast("binary")).alias("fp")
+        ),
+        "fingerprints",
     )
     prints = printed.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     stars = connected_components(fingerprint_links(prints.select("fp")))
@@ -243,18 +250,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return printed.join(rooted.join(named, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return printed.join(rooted.join(named, "root").select("fp", "root", "component_id"), "fp").select(
+        "doc_id", "text_key", "fp", "root", "component_id"
+    )
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
-    Of repeated rows with that id one stays; rows without an id all stay.
+    Of several rows with that id in one group one stays; a row of another group
+    stays even if it has the same id. Rows without an id all stay.
     """
-    found = near_duplicates(docs)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(docs["doc_id"].isNull()))
+    found = near_duplicates(docs).where("doc_id = component_id")
+    first = found.groupBy("root").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
+    rows = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key")
+    )
+    kept = rows.join(first, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return kept.unionByName(rows.where("doc_id is null")).select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

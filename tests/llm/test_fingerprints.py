@@ -97,10 +97,11 @@ def test_components(spark):
 def test_groups_and_what_stays(spark):
     base = "the quick brown fox jumps over the lazy dog and runs away from here "
     rows = [(5, base * 9, "a"), (3, (base * 9).upper(), "b"), (9, "something else entirely " * 3, "c"), (2, None, "d"), (4, " ", "e"), (9, "something else entirely " * 3, "c"), (None, "no id here at all", "f"), (None, base * 9, "g")]
+    rows.append((9, "one more text that only shares its id with another", "h"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp string")
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in fingerprints.near_duplicates(docs).collect())
-    assert got == [(0, 0), (0, 3), (2, 2), (3, 3), (4, 2), (5, 3), (9, 9), (9, 9)]
+    assert got == [(0, 0), (0, 3), (2, 2), (3, 3), (4, 2), (5, 3), (9, 9), (9, 9), (9, 9)]
     kept = fingerprints.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.fp) for r in kept.collect()) == [(0, "f"), (0, "g"), (2, "d"), (3, "b"), (9, "c")]
+    assert sorted((r.doc_id or 0, r.fp) for r in kept.collect()) == [(0, "f"), (0, "g"), (2, "d"), (3, "b"), (9, "c"), (9, "h")]
     assert fingerprints.near_duplicates(docs.limit(0)).count() == 0
