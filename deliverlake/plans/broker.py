@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
 
@@ -26,6 +26,8 @@ from deliverlake.sources.broker import captured_records
 from deliverlake.topics import REQUIRED_FIELDS, TOPICS, topic_schema
 
 RECORDS = "topic_messages"
+#: Neighbouring offsets that are checked for gaps in one go.
+OFFSET_BLOCK = 1_000_000
 
 
 def records_path(root: str) -> str:
@@ -144,6 +146,49 @@ def required_field_violations(spark: SparkSession, root: str, out: str | None =
     )
 
 
+def offset_spans(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per topic partition and block of offsets: what was read, and the gaps before and inside it.
+
+    ``gaps`` lists runs of missing offsets as (first, last). Blocks keep a
+    topic partition with very many records from becoming one task.
+    """
+    place = ["topic", "kafka_partition"]
+    gap = lambda before, after: F.when(after > before + 1, F.struct((before + 1).alias("first"), (after - 1).alias("last")))
+    offset = F.col("kafka_offset")
+    dealt = records.where(offset.isNotNull()).select(*place, "kafka_offset", F.floor(offset / block).alias("block"))
+    copies = dealt.repartition(*place, "block").groupBy(*place, "block", "kafka_offset").agg(F.count(F.lit(1)).alias("rows"))
+    before = F.lag("kafka_offset").over(Window.partitionBy(*place, "block").orderBy("kafka_offset"))
+    spans = copies.withColumn("gap", gap(before, offset)).groupBy(*place, "block").agg(
+        F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum("rows").alias("rows"),
+        F.collect_list("gap").alias("gaps"),
+    )
+    reached = F.lag("last_offset").over(Window.partitionBy(*place).orderBy("block"))
+    between = F.array_compact(F.array(gap(reached, F.col("first_offset"))))
+    return spans.withColumn("gaps", F.concat(between, "gaps"))
+
+
+def broker_offset_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Offsets per topic partition that were never read: lost records raise no error at the source.
+
+    The runs of missing offsets are written to a side table, with their first and last offset.
+    """
+    side = out or run_folder(spark, "offset-audit")
+    spans = write_snapshot(offset_spans(load_records(spark, root)), f"{side}/spans")
+    write_snapshot(spans.select("topic", "kafka_partition", F.inline("gaps")), f"{side}/gaps")
+    first, last, records = F.min("first_offset"), F.max("last_offset"), F.sum("records")
+    return spans.groupBy("topic", "kafka_partition").agg(
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        records.alias("records"),
+        (F.sum("rows") - records).alias("copies"),
+        (last - first + 1 - records).alias("missing"),
+        F.sum(F.size("gaps").cast("long")).alias("gaps"),
+    )
+
+
 # --- orders across their stages --------------------------------------------
 
 LIFECYCLE_TOPICS = (
@@ -415,3 +460,14 @@ FROM per
 WHERE placed AND rid IS NOT NULL
 GROUP BY 1
 """
+
+BROKER_OFFSET_AUDIT_SQL = """
+WITH r AS (SELECT topic, kafka_partition, kafka_offset, count(*) AS n
+           FROM topic_messages WHERE kafka_offset IS NOT NULL GROUP BY 1, 2, 3),
+     g AS (SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) > 1 AS gap FROM r)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS copies, max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       count(*) FILTER (WHERE gap) AS gaps
+FROM g
+GROUP BY 1, 2
+"""

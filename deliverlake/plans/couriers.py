@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlake.functions.geo import haversine_km
-from deliverlake.functions.time import utc_date
+from deliverlake.functions.time import utc_date, utc_hour, utc_hour_start
 from deliverlake.operators.merge import distinct_rows
 from deliverlake.operators.sequences import gap_sessions, with_previous
 from deliverlake.operators.versions import latest_by_key
@@ -104,6 +104,20 @@ def courier_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return out.select("partnerId", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), "max_speed")
 
 
+def courier_utilisation_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of day, how many couriers on duty carry an order, pooled over all dates.
+
+    A courier is on duty in a calendar hour with a ping in it, and carries if one of those pings names an order.
+    """
+    pings = load_pings(spark, root).where(F.col("partnerId").isNotNull() & F.col("timestamp").isNotNull())
+    duty = pings.groupBy("partnerId", utc_hour_start("timestamp").alias("hour_start")).agg(
+        F.max(F.col("orderId").isNotNull().cast("int")).alias("carries")
+    )
+    return duty.groupBy(utc_hour("hour_start").alias("hour")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("carries").alias("carrying"), F.avg("carries").alias("share")
+    )
+
+
 # --- reference SQL (DuckDB over views named after the tables) -----------------
 
 COURIER_LATEST_LOCATION_SQL = """
@@ -151,3 +165,13 @@ SELECT partnerId, day, count(*) AS pings,
 FROM s
 GROUP BY 1, 2
 """
+
+COURIER_UTILISATION_BY_HOUR_SQL = """
+WITH duty AS (SELECT partnerId, epoch_us("timestamp") // 3600000000 AS hours, max(CAST(orderId IS NOT NULL AS INTEGER)) AS carries
+              FROM partner_location_events
+              WHERE partnerId IS NOT NULL AND "timestamp" IS NOT NULL
+              GROUP BY 1, 2)
+SELECT CAST(hours % 24 AS INTEGER) AS hour, count(*) AS active, CAST(sum(carries) AS BIGINT) AS carrying, avg(carries) AS share
+FROM duty
+GROUP BY 1
+"""

@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from deliverlake.plans.broker import lifecycle_frame, merge_live_status, quarantine_frame
-from deliverlake.plans.catalogue import merge_entities, merge_orders
+from deliverlake.plans.broker import lifecycle_frame, merge_live_status, offset_spans, quarantine_frame
+from deliverlake.plans.catalogue import merge_entities, merge_orders, price_orders
 from deliverlake.sources.broker import RECORD_SCHEMA, captured_stream
 from deliverlake.streaming.live import dedup_orders_frame, run_bounded
 
@@ -141,3 +141,22 @@ def test_entity_merge_prefers_broker_at_equal_time(spark):
             full_broker = full_broker.withColumn(c, F.lit(None).cast("string"))
     got = {r.id: r.name for r in merge_entities(full_landed, full_broker, "restaurant_created_events").collect()}
     assert got == {"r1": "b-late", "r2": "only"}
+
+
+def test_missing_offsets_within_and_between_blocks(spark):
+    seen = [3, 4, 4, 7, 9, 10, 31, 32]
+    spans = offset_spans(recs(spark, [("a", 0, o, None, None) for o in seen] + [("a", 1, 5, None, None), ("b", 0, 8, "x", None)]), block=10)
+    gaps = spans.select("topic", "kafka_partition", F.inline("gaps")).collect()
+    assert sorted(map(tuple, gaps)) == [("a", 0, 5, 6), ("a", 0, 8, 8), ("a", 0, 11, 30)]
+    assert spans.agg(F.sum("records"), F.sum("rows")).first() == (9, 10)
+
+
+def test_orders_that_can_and_cannot_be_priced(spark):
+    schema = "orderId string, restaurantId string, timestamp timestamp, totalAmount double, deliveryCost double, itemIds string"
+    lists = {"twice": '["x","x"]', "none": "[]", "unknown": '["x","nowhere"]', "free": '["y"]', "null": '["x",null]', "numbers": "[1]", "text": "x", "missing": None}
+    rows = [(k, "r", T0, 9.0, 1.0, v) for k, v in lists.items()]
+    rows += [("no total", "r", T0, None, 1.0, '["x"]'), ("no delivery", "r", T0, 9.0, None, '["x"]'), (None, "r", T0, 9.0, 1.0, '["x"]')]
+    menu = spark.createDataFrame([("x", 2.5), ("y", None)], "id string, price double")
+    got = {r.orderId: r.expected for r in price_orders(spark.createDataFrame(rows, schema), menu).collect()}
+    assert {k: v for k, v in got.items() if v is not None} == {"twice": 6.0, "none": 1.0}
+    assert len(got) == 10

@@ -54,6 +54,10 @@ CASES = [
     (broker.required_field_violations, broker.REQUIRED_FIELD_VIOLATIONS_SQL),
     (ingest.ingest_all_topics, broker.LANDED_ROWS_PER_TOPIC_SQL),
     (live.late_rows_by_hour, broker.LATE_ROWS_BY_HOUR_SQL),
+    (broker.broker_offset_audit, broker.BROKER_OFFSET_AUDIT_SQL),
+    (couriers.courier_utilisation_by_hour, couriers.COURIER_UTILISATION_BY_HOUR_SQL),
+    (catalogue.items_ordered_together, catalogue.ITEMS_ORDERED_TOGETHER_SQL),
+    (catalogue.order_total_audit, catalogue.ORDER_TOTAL_AUDIT_SQL),
 ]
 
 
