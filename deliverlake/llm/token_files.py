@@ -168,7 +168,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                         }
                     )
 
-    spread = manifest.select("name", "width", "base").repartition("name")
+    # One part a task: by the size of the manifest alone, Spark would give all parts to one.
+    spread = manifest.select("name", "width", "base").repartition(max(1, manifest.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
