@@ -4,9 +4,15 @@ Every three-word window of every document is joined to the windows of known
 notices. A match votes for its diagonal, document position minus notice
 position: a notice quoted without change puts all its votes on one diagonal.
 Words added to or missing from a quote shift the rest of it to a diagonal close
-by, so neighbouring diagonals are merged into one span. The join compares the
-windows' words as well as their hashes, so a span's share of the notice counts
-real words, and the label is given from ``MIN_SHARE`` on.
+by, so neighbouring diagonals are merged into one span.
+
+Every span is then verified. The join compares the windows' words as well as
+their hashes, so the places of a span's windows tell which words of the notice
+stand where. The words that name the licence must stand unchanged and together,
+because the notices of related licences differ in little else. Of the other
+windows, those count that follow each other in the document as in the notice.
+Their share of the notice is the span's, and the label is given from
+``MIN_SHARE`` on.
 
 Only built-in functions are used. The notices are a fixed list, so they are
 broadcast; the windows of the documents are never shuffled, only the matches.
@@ -34,18 +40,19 @@ PHRASES = {
     "cc-by-nc": "CC BY NC",
 }
 
-#: Opening or defining passages of common notices: (label, text).
+#: Opening or defining passages of common notices, and the words in them that tell
+#: the licence from related ones, at least ``WINDOW`` of them: (label, text, name).
 NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
-    ("mpl-2", "subject to the terms of the Mozilla Public License"),
-    ("cc-by", "licensed under a Creative Commons Attribution"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-    ("all-rights-reserved", "All rights reserved"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction", "permission is hereby granted"),
+    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License. You may obtain a copy of the License at", "apache license version 2"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "modification are permitted"),
+    ("gpl", "licensed under the GNU General Public License", "gnu general public license"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "gnu general public license"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License", "gnu lesser general public license"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License", "mozilla public license"),
+    ("cc-by", "licensed under a Creative Commons Attribution", "creative commons attribution"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("all-rights-reserved", "All rights reserved", "all rights reserved"),
 ]
 
 
@@ -68,28 +75,52 @@ def _windows(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
 
 
 def notice_windows(spark: SparkSession) -> DataFrame:
-    """``notice, label, phrase, n_windows, notice_at, window, hash`` of the known notices."""
-    known = [(label, text, True) for label, text in PHRASES.items()] + [(label, text, False) for label, text in NOTICES]
-    rows = F.array(
-        *[F.struct(F.lit(i).alias("notice"), F.lit(a).alias("label"), F.lit(b).alias("text"), F.lit(c).alias("phrase")) for i, (a, b, c) in enumerate(known)]
-    )
+    """``notice, label, phrase, n_windows, naming, notice_at, window, hash`` of the known notices.
+
+    ``naming`` has the places of the windows that make up the licence's name.
+    """
+    known = [(label, text, text, True) for label, text in PHRASES.items()] + [(*notice, False) for notice in NOTICES]
+    fields = ("label", "text", "name", "phrase")
+    rows = F.array(*[F.struct(F.lit(i).alias("notice"), *[F.lit(v).alias(f) for f, v in zip(fields, x)]) for i, x in enumerate(known)])
     notices = spark.range(1).select(F.inline(rows))
-    size = (F.size(license_words(F.col("text"))) - (WINDOW - 1)).alias("n_windows")
-    found = _windows(notices.select("notice", "label", "phrase", size, "text"), F.col("text"), "notice", "label", "phrase", "n_windows")
+    n_windows = lambda text: F.size(license_words(F.col(text))) - (WINDOW - 1)
+    spaced = lambda text: F.concat(F.lit(" "), F.array_join(license_words(F.col(text)), " "), F.lit(" "))
+    before = F.split(spaced("text"), spaced("name"))[0]
+    first = F.size(F.array_remove(F.split(before, " "), ""))
+    naming = F.sequence(first, first + n_windows("name") - 1)
+    keep = ["notice", "label", "phrase", "n_windows", "naming"]
+    found = _windows(notices.withColumns({"n_windows": n_windows("text"), "naming": naming}), F.col("text"), *keep)
     return found.withColumnRenamed("at", "notice_at").withColumn("hash", F.xxhash64("window"))
 
 
+def _in_order(places: Column, n_windows: Column) -> Column:
+    """The most windows that follow each other in the document as in the notice.
+
+    ``places`` has ``at, back`` for every match: its place in the document and,
+    negated, in the notice, so that sorting puts only one match of a place in
+    the document into a sequence. Kept per place in the notice: the longest
+    sequence that ends there.
+    """
+
+    def extend(longest: Column, match: Column) -> Column:
+        here = -match["back"]
+        reached = F.coalesce(F.array_max(F.slice(longest, 1, here)), F.lit(0)) + 1
+        return let(reached, lambda n: F.transform(longest, lambda old, i: F.when(i == here, F.greatest(old, n)).otherwise(old)))
+
+    return F.aggregate(F.array_sort(places), F.array_repeat(F.lit(0), n_windows), extend, F.array_max)
+
+
 def license_spans(docs: DataFrame) -> DataFrame:
     """Per quote: ``doc_id, text_key, label, phrase, first_word, share``.
 
     ``docs`` has ``doc_id, text_key, text``. Phrases count only when complete,
-    one row for each place.
+    one row for each place. Spans without the licence's name are left out.
     """
     key = ["doc_id", "text_key", "notice", "label", "phrase", "n_windows"]
     windows = _windows(docs, docs["text"], "doc_id", "text_key").withColumn("hash", F.xxhash64("window"))
     votes = windows.join(F.broadcast(notice_windows(docs.sparkSession)), ["hash", "window"])
     diagonals = votes.groupBy(*key, (F.col("at") - F.col("notice_at")).alias("diagonal")).agg(
-        F.collect_set("notice_at").alias("matched"), F.min("at").alias("first_word")
+        F.collect_set("notice_at").alias("matched"), F.min("at").alias("first_word"), F.first("naming").alias("naming")
     )
     phrases = diagonals.where(F.col("phrase") & (F.size("matched") == F.col("n_windows"))).select(
         "doc_id", "text_key", "label", "phrase", "first_word", F.lit(1.0).alias("share")
@@ -100,9 +131,15 @@ def license_spans(docs: DataFrame) -> DataFrame:
         diagonals.where(~F.col("phrase"))
         .withColumn("apart", apart)
         .withColumn("quote", F.sum("apart").over(along))
+        .withColumn("places", F.transform("matched", lambda i: F.struct((F.col("diagonal") + i).alias("at"), (-i).alias("back"))))
         .groupBy(*key, "quote")
-        .agg(F.min("first_word").alias("first_word"), F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("n"))
-        .select("doc_id", "text_key", "label", "phrase", "first_word", (F.col("n") / F.col("n_windows")).alias("share"))
+        .agg(
+            F.min("first_word").alias("first_word"),
+            F.flatten(F.collect_list("places")).alias("places"),
+            F.bool_or(F.size(F.array_except("naming", "matched")) == 0).alias("named"),
+        )
+        .where("named")
+        .select("doc_id", "text_key", "label", "phrase", "first_word", (_in_order(F.col("places"), F.col("n_windows")) / F.col("n_windows")).alias("share"))
     )
     return phrases.unionByName(merged)
 

@@ -41,3 +41,29 @@ def test_phrases_and_notices(spark):
     labels = {r.doc_id: r.labels for r in got}
     assert labels[10] == labels[11] == "apache-2" and labels[13] == "all-rights-reserved" and labels[14] == "gpl" and labels[2] == labels[0] == ""
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_related_licenses_are_told_apart(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, either version 3"
+    apache = licenses.NOTICES[1][1]
+    texts = {
+        header.format("GNU General Public License"): "gpl",
+        header.format("GNU Affero General Public License"): "",
+        header.format("GNU Lesser General Public License"): "lgpl",
+        header.format("GNU General Private License"): "",
+        header.format("GNU Affero General Public License") + " x" * 40 + " " + header.format("GNU General Public License"): "gpl",
+        apache.replace("2.0", '2.0 (the "License")'): "apache-2",
+        apache.replace("Version 2.0", "Version 1.1"): "",
+        licenses.NOTICES[2][1].replace("are permitted", "are not permitted"): "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values())
+    assert got[0].score == 1 and got[1].score == 0
+
+
+def test_windows_count_in_the_order_of_the_notice(spark):
+    places = [[(0, 0), (1, -1), (2, -2)], [(0, -2), (1, -1), (2, 0)], [(5, 0), (5, -1), (6, -1), (9, -3), (8, -2)], [(i, 0) for i in range(9)]]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(places)], "i int, places array<struct<at: int, back: int>>")
+    got = rows.orderBy("i").select(licenses._in_order(F.col("places"), F.lit(4))).collect()
+    assert [r[0] for r in got] == [3, 1, 4, 1]
