@@ -8,7 +8,9 @@ addresses is explicitly allowed. So a blocked page can't come back through a
 mirror, and an allowed one isn't lost to a blocked alias.
 
 Addresses are compared without what conventionally redirects: scheme, fragment,
-a closing slash, and parameters that only track visits.
+a closing slash, and parameters that only track visits. Links are read as a
+browser reads them: character references are decoded, and relative targets are
+resolved against the page's URL or the base it declares.
 
 Defined results: a null URL or one without ``://`` has an empty host and path,
 fits no rule and is allowed; null html has no links; repeated rows get equal
@@ -17,10 +19,15 @@ results; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from deliverlake.llm.components import connected_components
 from deliverlake.llm.frames import materialize, table
@@ -28,8 +35,14 @@ from deliverlake.llm.frames import materialize, table
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*?\burl\s*=\s*([^"'\s>]+)"""
+_VALUE = r"""\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?(?<![-\w])href""" + _VALUE
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?(?<![-\w])content""" + _VALUE
+_BASE = r"(?is)<base\b[^>]*?(?<![-\w])href" + _VALUE
+#: What a refresh holds before its target: seconds, ``url=``, or both.
+_DELAY = re.compile(r"\s*(?:[\d.]+\s*[;,\s]\s*(?:url\s*=)?|[\d.;,\s]*url\s*=)\s*", re.I)
+_REFERENCE = re.compile(r"&(?:#\d+|#x[\da-f]+|[a-z][a-z\d]*);", re.I)
+_ABSOLUTE = re.compile(r"[a-z][a-z\d+.-]*://", re.I)
 
 
 def url_host(url: Column) -> Column:
@@ -49,17 +62,49 @@ def address(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(place, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def _attribute(value: str | None) -> str:
+    """An attribute's value as it stands in html, without its quotes and with references decoded."""
+    value = value or ""
+    if value[:1] in ("'", '"'):
+        value = value[1:-1]
+    return _REFERENCE.sub(lambda m: html.unescape(m[0]), value).strip()
+
+
+def refresh_target(content: str) -> str:
+    """The address in a refresh; empty if it only reloads the page."""
+    delay = _DELAY.match(content)
+    target = content[delay.end() :] if delay else ""
+    return target[1:].split(target[0])[0].strip() if target[:1] in ("'", '"') else target
+
+
+def resolve(url: str | None, base: str | None, target: str) -> str | None:
+    """``target`` as an absolute URL; null if it has no host or can't be read."""
+    try:
+        found = urljoin(urljoin(url or "", base or ""), target)
+    except ValueError:  # such as a bracket left open in the host
+        return None
+    return found if _ABSOLUTE.match(found) else None
+
+
+@F.arrow_udf(StringType())
+def _target(url: pa.Array, base: pa.Array, canonical: pa.Array, refresh: pa.Array) -> pa.Array:
+    out = []
+    for page, start, link, content in zip(*(c.to_pylist() for c in (url, base, canonical, refresh))):
+        to = _attribute(link) or refresh_target(_attribute(content))
+        out.append(resolve(page, _attribute(start), to) if to else None)
+    return pa.array(out, pa.string())
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target``: the canonical link and the redirect that a page's html declares."""
-    html = pages["html"]
-    found = pages.select("url", F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))).alias("to"))
-    scheme = F.regexp_extract("url", r"^([^:/?#]+)://", 1)
-    target = (
-        F.when(F.col("to").contains("://"), F.col("to"))
-        .when(F.col("to").startswith("//"), F.concat(scheme, F.lit(":"), F.col("to")))
-        .when(F.col("to").startswith("/"), F.concat(scheme, F.lit("://"), url_host(F.col("url")), F.col("to")))
-    )
-    return found.where(F.col("to") != "").select("url", target.alias("target")).where("target is not null")
+    find = lambda pattern: F.regexp_extract(pages["html"], pattern, 1)
+    link = lambda canonical, refresh: F.struct(canonical.alias("canonical"), refresh.alias("refresh"))
+    declared = F.array(link(find(_CANONICAL), F.lit("")), link(F.lit(""), find(_REFRESH)))
+    declared = F.filter(declared, lambda x: (x["canonical"] != "") | (x["refresh"] != ""))
+    # The base is looked for only in pages that declare a link.
+    found = pages.select("url", F.when(F.size(declared) > 0, F.struct(find(_BASE).alias("base"), declared.alias("links"))).alias("found"))
+    found = found.select("url", "found.base", F.explode("found.links").alias("to"))
+    return found.select("url", _target("url", "base", "to.canonical", "to.refresh").alias("target")).where("target is not null")
 
 
 def match_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
