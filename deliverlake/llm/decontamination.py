@@ -16,13 +16,18 @@ document:
 3. A window that shares a hash with an item is compared exactly: the least edit
    distance between the item and any run of words around the window.
 
+Items under ``MIN_WORDS`` words allow no edits: they are looked up as exact
+sequences of words.
+
 Documents are read once per block of items and never shuffled. A block is
 bounded in words, so what is sent to the tasks does not grow with the
-benchmark. Words are compared in lower case and without punctuation.
+benchmark. Words are compared in lower case and without punctuation. In scripts
+written without spaces, such as Chinese, Japanese and Thai, each character
+counts as a word.
 
-Defined results: null and empty texts hold nothing; items under ``MIN_WORDS``
-words are no evidence and match nothing; equal items are all reported; repeated
-rows get equal results; an empty table on either side gives an empty result.
+Defined results: null texts and texts without words hold nothing and are held by
+nothing; equal items are all reported; repeated rows get equal results; an empty
+table on either side gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,6 +45,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from deliverlake.llm.frames import materialize, table
 
 MAX_EDITS = 0.2
+#: Shorter items match only word for word.
 MIN_WORDS = 8
 WALKS = 32
 SAMPLED = 2
@@ -47,14 +53,24 @@ BLOCK_WORDS = 1_000_000
 
 _RUN = 3
 _FILTER_BITS = 22
+#: Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = (
+    "\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0ece\u0ed0-\u0edf\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u17e0-\u17e9"
+    "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U000323af"
+)
 _WORD = re.compile(r"\w+")
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 _MATCH = ArrayType(
     StructType().add("item", IntegerType()).add("first_word", IntegerType()).add("n_words", IntegerType()).add("edits", IntegerType())
 )
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    found = _WORD.findall((text or "").lower().replace("_", " "))
+    text = (text or "").lower().replace("_", " ")
+    spaced = text.isascii() or not _CHARACTER.search(text)
+    found = (_WORD if spaced else _WORD_OR_CHARACTER).findall(text)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
@@ -69,6 +85,15 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return _mix(_mix(hashes[:-2]) * np.uint64(3) + _mix(hashes[1:-1] * np.uint64(5)) + hashes[2:])
 
 
+def _sequences(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """A hash of every ``n_words`` words in a row."""
+    count = max(0, len(hashes) - n_words + 1)
+    out = np.zeros(count, np.uint64)
+    for k in range(n_words):
+        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + count])
+    return out
+
+
 def allowed_edits(n_words: int) -> int:
     return int(n_words * MAX_EDITS)
 
@@ -129,6 +154,11 @@ class ItemIndex:
             for column, i in zip(walk_hashes(np.stack([self.items[i] for i in same]), n).T.tolist(), same):
                 for h in column:
                     hashes.setdefault(h, []).append(i)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, x in enumerate(self.items):
+            if 0 < len(x) < MIN_WORDS:
+                self.short.setdefault(len(x), {}).setdefault(int(_sequences(x, len(x))[0]), []).append(i)
+        self.short_keys = {n: np.array(sorted(same), np.uint64) for n, same in self.short.items()}
 
     def _windows(self, words: np.ndarray) -> dict[int, np.ndarray]:
         """By size, the starts of the windows that share enough runs with items."""
@@ -147,9 +177,21 @@ class ItemIndex:
         start, size = np.clip(start[enough], 0, np.maximum(0, len(words) - size[enough])), size[enough]
         return {int(k): np.unique(start[size == k]) for k in np.unique(size)}
 
+    def _exact(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
+        """The first place of each short item that stands in ``words`` word for word."""
+        best = {}
+        for n, keys in self.short_keys.items():
+            here = _sequences(words, n)
+            at = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, here), len(keys) - 1)] == here)
+            found, first = np.unique(here[at], return_index=True)
+            for key, start in zip(found.tolist(), at[first].tolist()):
+                best.update({item: (0, start, n) for item in self.short[n][key]})
+        return best
+
     def find(self, text: str | None) -> list[dict]:
         """The items in ``text``, each at its best place."""
-        words, best = word_hashes(text), {}
+        words = word_hashes(text)
+        best = self._exact(words)
         for n, starts in self._windows(words).items():
             padded = np.concatenate([words, np.zeros(n, np.uint64)])
             hashes, slack, places = self.by_hash[n], allowed_edits(n), {}
@@ -190,7 +232,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``first_word`` counts from 0.
     """
     items = items.select("item_id", "text").where(F.col("text").isNotNull())
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    # About six characters make a word, unless each is one.
+    characters = F.length(F.regexp_replace("text", f"[^{_UNSPACED}]", ""))
+    size = items.agg(F.sum(F.length("text") + 5 * characters)).first()[0] or 0
     blocks = math.ceil((size + 1) / (6 * BLOCK_WORDS))
     dealt = items.withColumn("block", F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)))
     out = None
