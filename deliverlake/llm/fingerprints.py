@@ -259,15 +259,16 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
     Of several rows with that id in one group one stays; a row of another group
-    stays even if it has the same id. Rows without an id all stay.
+    stays even if it has the same id. A row without an id stays only for a group
+    in which no row has one.
     """
-    found = near_duplicates(docs).where("doc_id = component_id")
-    first = found.groupBy("root").agg(F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
+    found = near_duplicates(docs).where("doc_id <=> component_id")
+    first = found.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("first_key"))
     rows = docs.select(
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key")
     )
-    kept = rows.join(first, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return kept.unionByName(rows.where("doc_id is null")).select("doc.*")
+    same = rows["doc_id"].eqNullSafe(first["first_id"]) & (rows["text_key"] == first["first_key"])
+    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

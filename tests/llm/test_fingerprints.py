@@ -103,5 +103,11 @@ def test_groups_and_what_stays(spark):
     assert got == [(0, 0), (0, 3), (2, 2), (3, 3), (4, 2), (5, 3), (9, 9), (9, 9), (9, 9)]
     kept = fingerprints.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.fp) for r in kept.collect()) == [(0, "f"), (0, "g"), (2, "d"), (3, "b"), (9, "c"), (9, "h")]
+    assert sorted((r.doc_id or 0, r.fp) for r in kept.collect()) == [(0, "f"), (2, "d"), (3, "b"), (9, "c"), (9, "h")]
     assert fingerprints.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_a_group_without_ids(spark):
+    rows = [(None, "copies of a text that has no id at all"), (None, "Copies of a text that has no id at all"), (None, "copies of a text that has no id at all"), (None, "another text entirely, also on its own")]
+    kept = fingerprints.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in kept) == sorted({text.lower() for _, text in rows})
