@@ -178,12 +178,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_field(docs: DataFrame, labels: DataFrame) -> ToxicField:
-    """Fit on at most ``SAMPLE`` documents of each class outside the held-out fold."""
+    """Fit on at most ``SAMPLE`` documents of each class outside the held-out fold.
+
+    Of several rows with one id, one is taken.
+    """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     order = F.xxhash64("doc_id")
-    chosen = [usable.where(F.col("toxic") == c).select("doc_id", "toxic").orderBy(order, "doc_id").limit(SAMPLE) for c in (0, 1)]
+    chosen = [usable.where(F.col("toxic") == c).select("doc_id", "toxic").distinct().orderBy(order, "doc_id").limit(SAMPLE) for c in (0, 1)]
     sample = chosen[0].unionByName(chosen[1])
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id", "text").collect()
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = found.groupBy("doc_id", "toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")).orderBy("doc_id", "text", "toxic").collect()
     return ToxicField([r.text or "" for r in rows], [r.toxic == 1 for r in rows])
 
 

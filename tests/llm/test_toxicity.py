@@ -36,3 +36,13 @@ def test_offsets_and_odd_rows(spark):
     assert [(s.start, s.end) for s in got[1].spans] == [(6, 11)] and got[1].score > 0.5
     assert got[2].score == got[3].score < 0.5 and got[None].score < 0.5
     assert toxicity.ToxicField([], []).score(["blorg", ""])[0]["score"] < 1e-9
+
+
+def test_repeated_ids_are_sampled_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ToxicField", lambda texts, toxic: list(zip(texts, toxic)))
+    docs = spark.range(400).selectExpr("id % 4 as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(i % 4, i % 2) for i in range(12)], "doc_id long, toxic int")
+    used = {r.doc_id for r in labels.where(~toxicity.held_out(labels["doc_id"])).collect()}
+    sample = toxicity.fit_field(docs, labels)
+    assert used and sorted(int(text.split()[1]) % 4 for text, _ in sample) == sorted(used)
+    assert all(int(text.split()[1]) % 2 == toxic for text, toxic in sample)
