@@ -4,9 +4,10 @@ A document holds an item when some run of its words is at most ``MAX_EDITS``
 (a fifth) of the item's words away from it. Per block of items and for every
 document:
 
-1. Only places near shared three-word runs are looked at. An item and a copy
-   with that few edits share a number of such runs that follows from its
-   length, so this leaves out nothing that could match.
+1. Only places near shared short runs of words are looked at: three words, or
+   two for items under eight words. An item and a copy with that few edits share
+   a number of such runs that follows from its length, so this leaves out
+   nothing that could match.
 2. Windows of the item's size at those places are embedded by a random walk: a
    pointer moves along the words, and the word under it decides by a random
    bit whether it advances. Equal words bring two walks back in step after an
@@ -16,12 +17,12 @@ document:
 3. A window that shares a hash with an item is compared exactly: the least edit
    distance between the item and any run of words around the window.
 
-Items under ``MIN_WORDS`` words allow no edits: they are looked up as exact
-sequences of words.
+Items so short that a fifth of their words is less than one edit are looked up
+as exact sequences of words.
 
 Documents are read once per block of items and never shuffled. A block is
-bounded in words, so what is sent to the tasks does not grow with the
-benchmark. Words are compared in lower case and without punctuation. In scripts
+bounded in words. Its matches are written and its index is taken back from the
+tasks before the next block, so what they hold does not grow with the benchmark. Words are compared in lower case and without punctuation. In scripts
 written without spaces, such as Chinese, Japanese and Thai, each character
 counts as a word.
 
@@ -45,13 +46,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from deliverlake.llm.frames import materialize, table
 
 MAX_EDITS = 0.2
-#: Shorter items match only word for word.
-MIN_WORDS = 8
 WALKS = 32
 SAMPLED = 2
 BLOCK_WORDS = 1_000_000
 
-_RUN = 3
 _FILTER_BITS = 22
 #: Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
 _UNSPACED = (
@@ -79,14 +77,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _runs(hashes: np.ndarray) -> np.ndarray:
-    if len(hashes) < _RUN:
-        return np.zeros(0, np.uint64)
-    return _mix(_mix(hashes[:-2]) * np.uint64(3) + _mix(hashes[1:-1] * np.uint64(5)) + hashes[2:])
-
-
 def _sequences(hashes: np.ndarray, n_words: int) -> np.ndarray:
-    """A hash of every ``n_words`` words in a row."""
+    """A hash of every ``n_words`` words in a row, by the place of the first."""
     count = max(0, len(hashes) - n_words + 1)
     out = np.zeros(count, np.uint64)
     for k in range(n_words):
@@ -98,6 +90,11 @@ def allowed_edits(n_words: int) -> int:
     return int(n_words * MAX_EDITS)
 
 
+def run_words(n_words: int) -> int:
+    """Length of the runs that an item of ``n_words`` shares with every copy within its edits."""
+    return 2 if n_words < 8 else 3
+
+
 def walk_hashes(windows: np.ndarray, n_words: int) -> np.ndarray:
     """(WALKS, windows): hashes of random-walk embeddings of equally long windows, one per row."""
     steps, count = 3 * n_words, len(windows)
@@ -132,51 +129,63 @@ def least_edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(start[end]), end
 
 
-class ItemIndex:
-    """One block of items, as a task needs it."""
+class _SharedRuns:
+    """Finds windows that share enough runs of ``length`` words with one of the items ``used``."""
 
-    def __init__(self, texts: list[str]):
-        self.items = [word_hashes(t) for t in texts]
-        used = [i for i, x in enumerate(self.items) if len(x) >= MIN_WORDS]
-        runs = [_runs(self.items[i]) for i in used]
-        run = np.concatenate([np.zeros(0, np.uint64), *runs])
+    def __init__(self, length: int, items: list[np.ndarray], used: list[int]):
+        self.length, self.size = length, np.array([len(x) for x in items])
+        runs = [_sequences(items[i], length) for i in used]
+        run = np.concatenate(runs)
         order = np.argsort(run, kind="stable")
         self.run = run[order]
-        self.run_item = np.concatenate([np.zeros(0, np.int64), *[np.full(len(r), i) for i, r in zip(used, runs)]])[order]
-        self.run_at = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(r)) for r in runs]])[order]
+        self.item = np.concatenate([np.full(len(r), i) for i, r in zip(used, runs)])[order]
+        self.at = np.concatenate([np.arange(len(r)) for r in runs])[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.run & np.uint64((1 << _FILTER_BITS) - 1)] = True
-        self.size = np.array([len(x) for x in self.items])
-        self.by_hash: dict[int, dict[int, list[int]]] = {}
-        for n in {len(self.items[i]) for i in used}:
-            same = [i for i in used if len(self.items[i]) == n]
-            hashes = self.by_hash.setdefault(n, {})
-            for column, i in zip(walk_hashes(np.stack([self.items[i] for i in same]), n).T.tolist(), same):
-                for h in column:
-                    hashes.setdefault(h, []).append(i)
-        self.short: dict[int, dict[int, list[int]]] = {}
-        for i, x in enumerate(self.items):
-            if 0 < len(x) < MIN_WORDS:
-                self.short.setdefault(len(x), {}).setdefault(int(_sequences(x, len(x))[0]), []).append(i)
-        self.short_keys = {n: np.array(sorted(same), np.uint64) for n, same in self.short.items()}
 
-    def _windows(self, words: np.ndarray) -> dict[int, np.ndarray]:
-        """By size, the starts of the windows that share enough runs with items."""
-        runs = _runs(words)
+    def windows(self, words: np.ndarray) -> dict[int, np.ndarray]:
+        """Starts of the windows by their size."""
+        runs = _sequences(words, self.length)
         hit = np.flatnonzero(self.filter[runs & np.uint64((1 << _FILTER_BITS) - 1)])
         first, last = np.searchsorted(self.run, runs[hit], "left"), np.searchsorted(self.run, runs[hit], "right")
         hit, first, n = hit[last > first], first[last > first], (last - first)[last > first]
         if not len(hit):
             return {}
         which = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        start, size = np.repeat(hit, n) - self.run_at[which], self.size[self.run_item[which]]
+        start, size = np.repeat(hit, n) - self.at[which], self.size[self.item[which]]
         edits = (size * MAX_EDITS).astype(np.int64)
-        # Each edit breaks at most three runs; the rest lie within the window, give or take the edits.
+        # Each edit breaks at most as many runs as a run has words; the rest lie within the window, give or take the edits.
         inside = np.searchsorted(hit, start + size + edits) - np.searchsorted(hit, start - edits)
-        enough = inside >= np.maximum(1, size - (_RUN - 1) - _RUN * edits)
+        enough = inside >= np.maximum(1, size - (self.length - 1) - self.length * edits)
         start, size = np.clip(start[enough], 0, np.maximum(0, len(words) - size[enough])), size[enough]
         return {int(k): np.unique(start[size == k]) for k in np.unique(size)}
 
+
+class ItemIndex:
+    """One block of items, as a task needs it."""
+
+    def __init__(self, texts: list[str]):
+        self.items = [word_hashes(t) for t in texts]
+        by_size: dict[int, list[int]] = {}
+        for i, x in enumerate(self.items):
+            by_size.setdefault(len(x), []).append(i)
+        self.by_hash: dict[int, dict[int, list[int]]] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
+        near: dict[int, list[int]] = {}
+        for n, same in by_size.items():
+            if allowed_edits(n):
+                near.setdefault(run_words(n), []).extend(same)
+                hashes = self.by_hash.setdefault(n, {})
+                for column, i in zip(walk_hashes(np.stack([self.items[i] for i in same]), n).T.tolist(), same):
+                    for h in column:
+                        hashes.setdefault(h, []).append(i)
+            elif n:
+                exact = self.short.setdefault(n, {})
+                for i in same:
+                    exact.setdefault(int(_sequences(self.items[i], n)[0]), []).append(i)
+        self.shared = [_SharedRuns(length, self.items, used) for length, used in near.items()]
+        self.short_keys = {n: np.array(sorted(same), np.uint64) for n, same in self.short.items()}
+
     def _exact(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """The first place of each short item that stands in ``words`` word for word."""
         best = {}
@@ -192,7 +201,7 @@ class ItemIndex:
         """The items in ``text``, each at its best place."""
         words = word_hashes(text)
         best = self._exact(words)
-        for n, starts in self._windows(words).items():
+        for n, starts in (found for shared in self.shared for found in shared.windows(words).items()):
             padded = np.concatenate([words, np.zeros(n, np.uint64)])
             hashes, slack, places = self.by_hash[n], allowed_edits(n), {}
             for at in range(0, len(starts), 1024):
@@ -215,6 +224,7 @@ class ItemIndex:
 
 
 def _matches(docs: DataFrame, texts: list[str]) -> DataFrame:
+    """``doc_id, m`` for every match of one block of items, written so that the block's index can go."""
     index = docs.sparkSession.sparkContext.broadcast(ItemIndex(texts))
 
     @F.arrow_udf(_MATCH)
@@ -222,7 +232,9 @@ def _matches(docs: DataFrame, texts: list[str]) -> DataFrame:
         fields = pa.struct([(name, pa.int32()) for name in _MATCH.elementType.names])
         return pa.array([index.value.find(t) for t in column.to_pylist()], pa.list_(fields))
 
-    return docs.select("doc_id", F.explode(found("text")).alias("m"))
+    written = materialize(docs.select("doc_id", F.explode(found("text")).alias("m")), "benchmark-matches")
+    index.destroy()
+    return written
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from deliverlake.llm.frames import table
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Encoded pieces a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Bytes of encoded pieces that a worker remembers before it starts anew.
+REMEMBERED_BYTES = 48 << 20
+#: Pairs of tokens whose compatibility a worker remembers.
+REMEMBERED_PAIRS = 200_000
 
 #: The pieces of byte-level BPE: contractions, then letters, digits or other signs with one space before, then white space.
 _PIECES = regex.compile(
@@ -49,16 +51,29 @@ def byte_letters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Encoded pieces of text by piece; unknown ones are encoded on first use, and beyond ``limit`` it starts anew."""
+    """Encoded pieces of text by piece; unknown ones are encoded on first use.
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = REMEMBERED):
+    Before its entries take more than ``limit`` bytes it starts anew. A piece
+    that alone takes a hundredth of that is encoded each time it is met.
+    """
+
+    #: Bytes of an entry beside its characters: two object headers and a slot.
+    ENTRY = 190
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = REMEMBERED_BYTES):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.held = encode, limit, 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
+        found = self.encode(piece)
+        size = self.ENTRY + 4 * len(piece) + len(found)
+        if size * 100 > self.limit:
+            return found
+        if self.held + size > self.limit:
             self.clear()
-        self[piece] = found = self.encode(piece)
+            self.held = 0
+        self.held += size
+        self[piece] = found
         return found
 
 
@@ -138,7 +153,7 @@ class ByteBpe:
                     pair = (out[-1], token)
                     fine = compatible.get(pair)
                     if fine is None:
-                        if len(compatible) >= REMEMBERED:
+                        if len(compatible) >= REMEMBERED_PAIRS:
                             compatible.clear()
                         fine = compatible[pair] = self._stay_apart(*pair)
                     if not fine:

@@ -262,13 +262,17 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     stays even if it has the same id. A row without an id stays only for a group
     in which no row has one.
     """
-    found = near_duplicates(docs).where("doc_id <=> component_id")
-    first = found.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("first_key"))
+    named = near_duplicates(docs).where("doc_id <=> component_id")
+    first = named.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"))
+    # Without nulls in the keys, the rows stay where the join put them and need no second shuffle.
+    key = lambda doc_id: {"id": F.coalesce(doc_id.cast("string"), F.lit("")), "no_id": doc_id.isNull()}
     rows = docs.select(
-        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key")
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
+        F.xxhash64(docs["text"]).alias("text_key"),
+        *[c.alias(name) for name, c in key(docs["doc_id"]).items()],
     )
-    same = rows["doc_id"].eqNullSafe(first["first_id"]) & (rows["text_key"] == first["first_key"])
-    return rows.join(first, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc.*")
+    on = ["text_key", "id", "no_id"]
+    return rows.join(first.withColumns(key(F.col("first_id"))), on, "left_semi").dropDuplicates(on).select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,15 @@ fitted to the spread between hosts (so a host with three documents is not
 condemned by them), and a host whose shrunk rate passes the limit takes all
 its documents with it.
 
-Everything is built-in column functions. Texts are read once and never
-shuffled; only a row of numbers per document is kept for the second step.
+Everything is built-in column functions. Texts are read once and not
+shuffled: the rates go to the documents. They are broadcast up to a checked
+number of hosts; beyond it documents and rates meet on salted keys, so that a
+large host is spread over many tasks.
 
 Defined results: null text has no words and fails as too short; a document
-without a host is judged on its own; an empty table gives an empty result;
-other columns pass through untouched.
+without a host is judged on its own; repeated rows are judged alike and each
+counts for its host; an empty table gives an empty result; other columns pass
+through untouched.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: A host is rejected when its shrunk failure rate on any rule is above this.
 MAX_HOST_RATE = 0.8
+#: Rates of at most this many hosts are broadcast (a host name has up to 253 bytes).
+BROADCAST_HOSTS = 200_000
+#: Tasks that a host is spread over when there are more hosts than that.
+SALTS = 32
 
 RULES = ("too_short", "repetitive", "symbol_heavy", "repeated_lines")
 
@@ -160,6 +167,18 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return rates.join(prior, "rule").groupBy("host").agg(F.max(shrunk).alias("host_rate"))
 
 
+def with_host_rates(judged: DataFrame, rates: DataFrame, broadcast_hosts: int = BROADCAST_HOSTS) -> DataFrame:
+    """``judged`` with the ``host_rate`` of its host, null without one.
+
+    ``rates`` is read twice, once to count its hosts.
+    """
+    if rates.count() <= broadcast_hosts:
+        return judged.join(F.broadcast(rates), "host", "left")
+    salt = F.pmod(F.xxhash64("n_words", "word_chars", "n_symbols"), F.lit(SALTS))
+    copies = rates.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return judged.withColumn("salt", salt).join(copies, ["host", "salt"], "left").drop("salt")
+
+
 def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host: str = "source") -> DataFrame:
     """The measures and the verdict of every document.
 
@@ -175,7 +194,7 @@ def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host:
     judged = materialize(rows.select("doc", "host", "measures.*").withColumns(rule_failures()), "quality")
     rejected = F.coalesce(F.col("host_rate") > MAX_HOST_RATE, F.lit(False))
     return (
-        judged.join(host_rates(judged), "host", "left")
+        with_host_rates(judged, materialize(host_rates(judged), "host-rates"))
         .withColumn("base_failed", F.col("too_short") | F.col("repetitive"))
         .withColumn("kept", ~F.col("base_failed") & ~rejected)
         .drop("host", *RULES)

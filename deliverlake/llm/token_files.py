@@ -39,8 +39,8 @@ from deliverlake.session import run_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-#: Encoded pieces a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of encoded pieces, and of encoded words, that a worker remembers before it starts anew.
+REMEMBERED_BYTES = 96 << 20
 _NULL_ID = -(1 << 63)
 _LATIN = re.compile(r"[!-~À-ɏ]*")
 
@@ -67,8 +67,8 @@ class WordEncoder:
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.typecode = "H" if self.dtype.itemsize == 2 else "I"
-        self.pieces = Remembered(self._encode_piece, REMEMBERED)
-        self.words = Remembered(self._encode_word, REMEMBERED)
+        self.pieces = Remembered(self._encode_piece, REMEMBERED_BYTES)
+        self.words = Remembered(self._encode_word, REMEMBERED_BYTES)
 
     def _encode_word(self, word: str) -> bytes:
         shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)

@@ -38,7 +38,7 @@ from deliverlake.llm.frames import table
 SAMPLE = 1500
 FOLDS = 5
 BUCKETS = 1 << 18
-#: Words that are tagged together; longer texts are tagged stretch by stretch.
+#: Words that are passed over in one row; the rows of a text hand their border values on, so its chain stays whole.
 STRETCH = 64
 PASSES = 25
 #: Pull of every weight towards zero; it keeps words seen once or twice from marking a text.
@@ -46,10 +46,21 @@ PULL = 1.0
 REMEMBERED = 400_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Log-odds of single words stay within this, so that products of a few of them stay finite.
+_LIMIT = 50.0
 _SPAN = StructType().add("start", IntegerType()).add("end", IntegerType()).add("probability", DoubleType())
 _SCORED = StructType().add("score", DoubleType()).add("spans", ArrayType(_SPAN))
 
 
+def words_of(text: str) -> list[str]:
+    """The words of ``text`` in lower case, one for each match of ``_WORD`` in the text as it is.
+
+    A dotted capital I becomes two characters in lower case, the second of which ends a word.
+    """
+    low = text.lower()
+    return _WORD.findall(low) if len(low) == len(text) else [w.lower() for w in _WORD.findall(text)]
+
+
 def word_features(word: str) -> list[int]:
     parts = ["any", "=" + word, *["^" + word[:k] for k in (3, 4, 5, 6)], "$" + word[-3:]]
     return [zlib.crc32(p.encode()) % BUCKETS for p in parts]
@@ -62,30 +73,64 @@ def _stretches(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.cumsum(rows) - rows, sizes) + within // STRETCH, within % STRETCH
 
 
+def _borders(enter: np.ndarray, stay: np.ndarray, real: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the odds that reach it from the words before it and from those after it.
+
+    ``rows`` has the number of rows of each text. A row as a whole acts on the
+    two states as the product of its words' 2x2 matrices; these products, taken
+    in order, carry the odds across.
+    """
+    before, after = np.zeros(int(rows.sum())), np.ones(int(rows.sum()))
+    first, several = np.cumsum(rows) - rows, rows > 1
+    first, rows = first[several], rows[several]
+    if not len(rows):
+        return before, after
+    long = np.repeat(first - (np.cumsum(rows) - rows), rows) + np.arange(rows.sum())
+    part = np.repeat(np.eye(2)[:, :, None], len(long), axis=2)  # state before, state after, row
+    for t in range(STRETCH):
+        moved = np.stack([part[:, 0] + part[:, 1], enter[t, long] * part[:, 0] + stay[t, long] * part[:, 1]], axis=1)
+        part = np.where(real[t, long], moved, part)
+        if t % 8 == 7:
+            part /= part.max(axis=(0, 1))
+    whole = np.zeros((2, 2, len(before)))
+    whole[:, :, long] = part
+    for k in range(1, int(rows.max())):
+        row = first[rows > k] + k
+        m, odds = whole[:, :, row - 1], before[row - 1]
+        before[row] = np.clip((m[0, 1] + odds * m[1, 1]) / np.maximum(m[0, 0] + odds * m[1, 0], 1e-250), 1e-250, 1e250)
+        row = (first + rows)[rows > k] - k
+        m, odds = whole[:, :, row], after[row]
+        after[row - 1] = np.clip((m[1, 0] + odds * m[1, 1]) / np.maximum(m[0, 0] + odds * m[0, 1], 1e-250), 1e-250, 1e250)
+    return before, after
+
+
 def marginals(scores: np.ndarray, sizes: np.ndarray, ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each word being toxic, and the expected moves ``into`` and ``within`` toxic passages.
 
     ``ties`` weighs a toxic word after a plain one and after a toxic one. Both
-    passes carry log-odds, which is all that two states need.
+    passes carry odds, which is all that two states need.
     """
     row, column = _stretches(sizes)
-    height = int(row[-1]) + 1 if len(row) else 0
-    grid, real = np.zeros((STRETCH + 1, height)), np.zeros((STRETCH + 1, height), bool)
-    grid[column, row], real[column, row] = scores, True
-    enter, stay = ties
-    forward, backward = np.zeros_like(grid), np.zeros_like(grid)
-    forward[0] = grid[0]
-    for t in range(1, STRETCH):
-        before = forward[t - 1]
-        forward[t] = grid[t] + np.logaddexp(enter, stay + before) - np.logaddexp(0, before)
-    for t in range(STRETCH - 2, -1, -1):
-        after = grid[t + 1] + backward[t + 1]
-        backward[t] = np.where(real[t + 1], np.logaddexp(0, stay + after) - np.logaddexp(0, enter + after), 0)
-    after = (grid + backward)[1:STRETCH]
-    joint = np.stack([np.zeros_like(after), enter + after, forward[: STRETCH - 1], forward[: STRETCH - 1] + stay + after])
-    joint = np.exp(joint - joint.max(axis=0)) * real[1:STRETCH]
-    joint /= np.maximum(joint.sum(axis=0), 1e-300)
-    return (forward + backward)[column, row], np.array([joint[1].sum(), joint[3].sum()])
+    opens = np.zeros(len(scores), bool)
+    opens[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    own = np.exp(np.clip(scores, -_LIMIT, _LIMIT))
+    enter, stay = (np.where(opens, own, own * np.exp(tie)) for tie in ties)
+    rows = -(-sizes // STRETCH)
+    real = np.zeros((STRETCH + 1, int(rows.sum())), bool)
+    into, within = np.zeros(real.shape), np.zeros(real.shape)
+    into[column, row], within[column, row], real[column, row] = enter, stay, True
+    odds, last = _borders(into, within, real, rows)
+    forward, backward = np.zeros((2, *real.shape))
+    for t in range(STRETCH):
+        odds = forward[t] = (into[t] + within[t] * odds) / (1 + odds)
+    odds = last
+    for t in range(STRETCH - 1, -1, -1):
+        odds = backward[t] = np.where(real[t + 1], (1 + within[t + 1] * odds) / (1 + into[t + 1] * odds), last)
+    forward, backward = forward[column, row], backward[column, row]
+    follows = np.flatnonzero(~opens)
+    came = forward[follows - 1]
+    joint = np.stack([enter[follows] * backward[follows], came * stay[follows] * backward[follows]])
+    return np.log(forward) + np.log(backward), (joint / (1 + came + joint.sum(axis=0))).sum(axis=1)
 
 
 def toxic_words(texts: list[list[str]], toxic: list[bool]) -> list[set[str]]:
@@ -116,7 +161,7 @@ class ToxicField:
         self.weights, self.ties, self.scale = np.zeros(BUCKETS), np.zeros(2), np.array([-50.0, 0.0, 0.0])
         self.known: dict[str, float] = {}
         if any(toxic) and not all(toxic):
-            self._fit([_WORD.findall(t.lower()) for t in texts], toxic)
+            self._fit([words_of(t) for t in texts], toxic)
 
     def _fit(self, texts: list[list[str]], toxic: list[bool]) -> None:
         index: dict[str, int] = {}
@@ -124,8 +169,8 @@ class ToxicField:
         truth = np.array([w in marked for t, marked in zip(texts, toxic_words(texts, toxic)) for w in t], float)
         sizes = np.array([len(t) for t in texts])
         features = np.array([word_features(w) for w in index])
-        row, column = _stretches(sizes)
-        follows = np.flatnonzero(column > 0)
+        opens = np.cumsum(sizes) - sizes
+        follows = np.setdiff1d(np.arange(len(words)), opens)
         moves = np.array([(truth[follows] * (1 - truth[follows - 1])).sum(), (truth[follows] * truth[follows - 1]).sum()])
         memory, tie_memory = np.full(BUCKETS, 1e-6), np.full(2, 1e-6)
         for _ in range(PASSES):
@@ -161,13 +206,13 @@ class ToxicField:
         return np.array(out).reshape(-1, 2), odds
 
     def score(self, texts: list[str]) -> list[dict]:
-        evidence, odds = self.evidence([_WORD.findall(t.lower()) for t in texts])
+        evidence, odds = self.evidence([words_of(t) for t in texts])
         total = self.scale[0] + evidence @ self.scale[1:]
         out = []
         for text, value, own in zip(texts, (1 / (1 + np.exp(-np.clip(total, -50, 50)))).tolist(), odds):
             found = set(np.flatnonzero(own > 0).tolist())
             places = [m.span() for m in _WORD.finditer(text)] if found else []
-            spans = [{"start": places[i][0], "end": places[i][1], "probability": float(1 / (1 + np.exp(-own[i])))} for i in sorted(found) if i < len(places)]
+            spans = [{"start": places[i][0], "end": places[i][1], "probability": float(1 / (1 + np.exp(-own[i])))} for i in sorted(found)]
             out.append({"score": value, "spans": spans})
         return out
 

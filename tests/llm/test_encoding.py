@@ -68,9 +68,9 @@ def test_pieces_split_as_the_library_splits_them():
         assert np.frombuffer(own.encode(text), own.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text[:50])
 
 
-@pytest.mark.parametrize("remembered", [400_000, 50])
+@pytest.mark.parametrize("remembered", [96 << 20, 20_000])
 def test_token_files(spark, tmp_path, monkeypatch, remembered):
-    monkeypatch.setattr(token_files, "REMEMBERED", remembered)
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", remembered)
     path = os.path.join(FOLDER, token_files.VOCABULARY)
     library = Tokenizer.from_file(path)
     rows = [(i * 3, t, "x") for i, t in enumerate(texts())]

@@ -65,3 +65,21 @@ def test_columns_pass_through_and_empty_tables_work(spark):
 def test_hosts_without_spread(spark, n):
     docs = spark.createDataFrame([(i, good(i), "h") for i in range(n)], "doc_id long, text string, source string")
     assert quality.judge_documents(docs, ["doc_id"]).where("kept").count() == n
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_not_shuffled_by_host(spark):
+    docs = spark.createDataFrame([(i, good(i), f"h{i % 3}") for i in range(9)], "doc_id long, text string, source string")
+    assert "Exchange hashpartitioning" not in plan(quality.keep_good_documents(docs))
+
+
+def test_many_hosts_meet_their_documents_on_salted_keys(spark):
+    rows = [(f"h{i % 7}" if i % 11 else None, i % 5, i, i) for i in range(200)]
+    judged = spark.createDataFrame(rows, "host string, n_words long, word_chars long, n_symbols long")
+    rates = spark.createDataFrame([(f"h{i}", i / 10) for i in range(6)], "host string, host_rate double")
+    salted = quality.with_host_rates(judged, rates, broadcast_hosts=3)
+    assert "salt" in plan(salted) and "salt" not in salted.columns
+    assert sorted(map(str, salted.collect())) == sorted(map(str, quality.with_host_rates(judged, rates).collect()))
