@@ -11,7 +11,9 @@ token and tries a shorter one, never entering the same position twice.
 Decoding copies byte ranges out of one table of all tokens' bytes.
 
 Defined results: null text has no tokens; special tokens written out in a text
-get their own id, as in the tokenizers library; every row gives one row.
+get their own id, as in the tokenizers library; every row gives one row, repeated
+rows equal ones, and an empty table none; very long texts are encoded piece by
+piece, holding no more than their ids.
 """
 
 from __future__ import annotations
@@ -43,6 +45,19 @@ _PIECES = regex.compile(
 )
 
 
+#: Scripts settled long ago. Elsewhere newer editions of Unicode add letters that the tokenizers library may not know.
+_UNSETTLED = regex.compile(r"[^\0-\u0557\u0590-\u087f\u0900-\u0bff\u1e00-\u208e\u20a0-\ua7cd\uac00-\uffff\U0001f000-\U0001faff\U00020000-\U0002a6df]")
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of ``text`` as the tokenizers library cuts them; by the library itself where letters may be disputed."""
+    if not _UNSETTLED.search(text):
+        return _PIECES.findall(text)
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -169,9 +184,9 @@ class ByteBpe:
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if self.specials is None or not self.specials.search(text):
-            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+            return b"".join(map(self.pieces.__getitem__, split_pieces(text)))
         return b"".join(
-            np.array([self.special[part]], "<u4").tobytes() if i % 2 else b"".join(map(self.pieces.__getitem__, _PIECES.findall(part)))
+            np.array([self.special[part]], "<u4").tobytes() if i % 2 else b"".join(map(self.pieces.__getitem__, split_pieces(part)))
             for i, part in enumerate(self.specials.split(text))
         )
 

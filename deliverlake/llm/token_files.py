@@ -43,6 +43,8 @@ END_ID = 2
 REMEMBERED_BYTES = 96 << 20
 _NULL_ID = -(1 << 63)
 _LATIN = re.compile(r"[!-~À-ɏ]*")
+#: Starts of special tokens, which keep their case, and two letters that Python puts in lower case in its own way.
+_AS_WRITTEN = re.compile(r"<\||[Σİ]")
 
 
 class WordEncoder:
@@ -75,14 +77,14 @@ class WordEncoder:
         return array(self.typecode, [token.id for token in self.model.tokenize(shown)]).tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
-        if _LATIN.fullmatch(piece) and "<|" not in piece:
+        if _LATIN.fullmatch(piece) and not _AS_WRITTEN.search(piece):
             return b"".join(map(self.words.__getitem__, self.split(piece)))
         return array(self.typecode, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         text = text.replace("\n", " ")
-        if "<|" in text or "Σ" in text:  # special tokens keep their case, and a final sigma is not the library's
-            pieces = [p if "<|" in p or "Σ" in p else p.lower() for p in text.split(" ")]
+        if _AS_WRITTEN.search(text):
+            pieces = [p if _AS_WRITTEN.search(p) else p.lower() for p in text.split(" ")]
         else:
             pieces = text.lower().split(" ")
         return b"".join(map(self.pieces.__getitem__, pieces))
@@ -99,13 +101,18 @@ def _loaded(spec: str) -> WordEncoder:
     return _LOADED[name]
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder`` as Arrow names it: Spark's schemes for S3 all mean ``s3``."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 def _files(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a folder that may be a URI, and the folder's path in it."""
     if folder.startswith("file:"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
     if folder.startswith("/"):
         return pyarrow.fs.LocalFileSystem(use_mmap=True), folder
-    return pyarrow.fs.FileSystem.from_uri(folder)
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> DataFrame:

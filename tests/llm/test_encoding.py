@@ -88,3 +88,25 @@ def test_token_files(spark, tmp_path, monkeypatch, remembered):
     assert sorted((r.start, r.doc_id, r.n_tokens) for r in token_files.read_token_files(manifest, f"{tmp_path}/odd").collect()) == [(0, None, 2), (2, 4, 1), (3, 5, 2), (5, 5, 2)]
     empty = token_files.write_token_files(odd.limit(0), f"{tmp_path}/empty", path)
     assert token_files.read_token_files(empty, f"{tmp_path}/empty").count() == 0
+
+
+def test_letters_newer_than_the_library():
+    path = os.path.join(FOLDER, encoding.VOCABULARY)
+    own, library = encoding.ByteBpe(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    for letter in map(chr, [*range(0x500, 0x600), *range(0x860, 0x900), *range(0xC00, 0xD00), *range(0x2080, 0x20A0), *range(0xA7C0, 0xA800), 0x18FC8, 0x1DF90, 0x2B73A, 0x323B1]):
+        text = f"a{letter}\u82d31!{letter}"
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_dotted_capital_i_before_other_marks():
+    path = os.path.join(FOLDER, token_files.VOCABULARY)
+    own, library = token_files.WordEncoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    for mark in map(chr, [*range(0x300, 0x370), 0x94D, 0x5B0, 0x64B, 0x3099]):
+        text = f"İ{mark}stanbul Aİ{mark} b"
+        assert np.frombuffer(own.encode(text), own.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_folders_on_s3_are_named_as_arrow_knows_them():
+    assert [token_files.arrow_uri(f) for f in ("s3a://b/x", "s3n://b/x", "s3://b/x", "hdfs://n/s3a://x", "/s3a/x")] == [
+        "s3://b/x", "s3://b/x", "s3://b/x", "hdfs://n/s3a://x", "/s3a/x"
+    ]
