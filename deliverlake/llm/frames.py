@@ -38,3 +38,22 @@ def words(text: Column) -> Column:
     """The white-space separated words of ``text``; none for null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+#: Tables of up to this many rows are broadcast (rows of a short key and a few numbers, so tens of MB).
+BROADCAST_ROWS = 200_000
+#: Tasks that one key is spread over when a table has more rows than that.
+SALTS = 32
+
+
+def join_checked(rows: DataFrame, facts: DataFrame, on: str, spread: list[str], how: str = "left", limit: int | None = None) -> DataFrame:
+    """``rows`` joined to ``facts``, which has one row for each value of ``on``, however often that value occurs in ``rows``.
+
+    ``facts`` is counted first (so it should be written already) and broadcast
+    if small. Otherwise both meet on salted keys: ``spread`` names columns of
+    ``rows`` that differ within a key.
+    """
+    if facts.count() <= (BROADCAST_ROWS if limit is None else limit):
+        return rows.join(F.broadcast(facts), on, how)
+    copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS))).join(copies, [on, "salt"], how).drop("salt")

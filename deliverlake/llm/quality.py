@@ -23,16 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlake.llm.frames import let, materialize, table, words
+from deliverlake.llm.frames import join_checked, let, materialize, table, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: A host is rejected when its shrunk failure rate on any rule is above this.
 MAX_HOST_RATE = 0.8
-#: Rates of at most this many hosts are broadcast (a host name has up to 253 bytes).
-BROADCAST_HOSTS = 200_000
-#: Tasks that a host is spread over when there are more hosts than that.
-SALTS = 32
 
 RULES = ("too_short", "repetitive", "symbol_heavy", "repeated_lines")
 
@@ -167,18 +163,6 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return rates.join(prior, "rule").groupBy("host").agg(F.max(shrunk).alias("host_rate"))
 
 
-def with_host_rates(judged: DataFrame, rates: DataFrame, broadcast_hosts: int = BROADCAST_HOSTS) -> DataFrame:
-    """``judged`` with the ``host_rate`` of its host, null without one.
-
-    ``rates`` is read twice, once to count its hosts.
-    """
-    if rates.count() <= broadcast_hosts:
-        return judged.join(F.broadcast(rates), "host", "left")
-    salt = F.pmod(F.xxhash64("n_words", "word_chars", "n_symbols"), F.lit(SALTS))
-    copies = rates.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return judged.withColumn("salt", salt).join(copies, ["host", "salt"], "left").drop("salt")
-
-
 def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host: str = "source") -> DataFrame:
     """The measures and the verdict of every document.
 
@@ -194,7 +178,7 @@ def judge_documents(docs: DataFrame, carry: list[str], text: str = "text", host:
     judged = materialize(rows.select("doc", "host", "measures.*").withColumns(rule_failures()), "quality")
     rejected = F.coalesce(F.col("host_rate") > MAX_HOST_RATE, F.lit(False))
     return (
-        with_host_rates(judged, materialize(host_rates(judged), "host-rates"))
+        join_checked(judged, materialize(host_rates(judged), "host-rates"), "host", ["n_words", "word_chars", "n_symbols"])
         .withColumn("base_failed", F.col("too_short") | F.col("repetitive"))
         .withColumn("kept", ~F.col("base_failed") & ~rejected)
         .drop("host", *RULES)

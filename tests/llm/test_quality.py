@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deliverlake.llm import quality
+from deliverlake.llm.frames import join_checked
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [
@@ -80,6 +81,7 @@ def test_many_hosts_meet_their_documents_on_salted_keys(spark):
     rows = [(f"h{i % 7}" if i % 11 else None, i % 5, i, i) for i in range(200)]
     judged = spark.createDataFrame(rows, "host string, n_words long, word_chars long, n_symbols long")
     rates = spark.createDataFrame([(f"h{i}", i / 10) for i in range(6)], "host string, host_rate double")
-    salted = quality.with_host_rates(judged, rates, broadcast_hosts=3)
+    joined = lambda limit: join_checked(judged, rates, "host", ["n_words", "word_chars"], limit=limit)
+    salted = joined(3)
     assert "salt" in plan(salted) and "salt" not in salted.columns
-    assert sorted(map(str, salted.collect())) == sorted(map(str, quality.with_host_rates(judged, rates).collect()))
+    assert sorted(map(str, salted.collect())) == sorted(map(str, joined(9).collect()))
