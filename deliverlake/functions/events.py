@@ -55,7 +55,8 @@ def parse_strictly(text: Column, kind: DataType) -> Column:
     read = F.from_json(wrapped, whole, _STRICT)
     may_add = text.rlike(r'[\]}]\s*,\s*"')
     alone = F.when(may_add, F.size(F.json_object_keys(wrapped)) == 2).otherwise(True)
-    return F.when((read[_END] == 1) & alone, read["e"])
+    # Inside the function the reading is a variable, so the text is parsed once.
+    return F.transform(F.array(read), lambda r: F.when((r[_END] == 1) & alone, r["e"]))[0]
 
 
 def parse_payload(text: Column, topic: str) -> Column:
@@ -85,12 +86,3 @@ def landed_projection(parsed: DataFrame, topic: str) -> DataFrame:
     """Drop carried record columns, leaving exactly the landed table's columns."""
     names = [f.name for f in topic_schema(topic).fields] + list(CALENDAR_COLUMNS)
     return parsed.select(*names)
-
-
-def all_fields_null(topic: str, prefix: str = "") -> Column:
-    """True when every parsed field of the topic is null."""
-    names = [f.name for f in topic_schema(topic).fields]
-    cond = F.lit(True)
-    for n in names:
-        cond = cond & F.col(f"{prefix}`{n}`").isNull()
-    return cond

@@ -43,8 +43,10 @@ def fit_zones(points: DataFrame, k: int = DEFAULT_ZONES, seed: int = 7, max_iter
 
 
 def delivery_zone_clusters(spark: SparkSession, root: str, k: int = DEFAULT_ZONES) -> DataFrame:
-    """Zones of delivery addresses with centre, size and spread."""
+    """Zones of delivery addresses with centre, size and spread; none without addresses."""
     points = address_points(read_table(spark, root, "order_placed_events"))
+    if points.isEmpty():
+        return spark.createDataFrame([], "zone int, center_lat double, center_lon double, orders long, mean_km double, p90_km double")
     model, assigned = fit_zones(points, k)
     centres = [(i, float(c[1]) / KM_PER_DEGREE, float(c[0])) for i, c in enumerate(model.clusterCenters())]
     centre_rows = [(i, lat, x / (KM_PER_DEGREE * max(math.cos(math.radians(lat)), 1e-9))) for i, lat, x in centres]

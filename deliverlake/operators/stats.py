@@ -362,11 +362,6 @@ def count_by(df: DataFrame, key: Column, key_name: str, count_name: str = "rows"
     return df.groupBy(key.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def ordered_series(df: DataFrame, time_col: str) -> DataFrame:
-    """Rows in ascending time, nulls last (a series ready for plotting)."""
-    return df.orderBy(F.col(time_col).asc_nulls_last())
-
-
 def top_k(df: DataFrame, key: str, count_col: str, k: int, rank_col: str = "rank") -> DataFrame:
     """The ``k`` groups with the largest ``count_col``, ties by ascending key (null first).
 

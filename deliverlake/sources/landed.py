@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from deliverlake.streaming.compaction import read_landed_files
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -22,4 +24,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         return spark.read.parquet(f"{base}.parquet")
     except AnalysisException:
-        return spark.read.parquet(base)
+        return read_landed_files(spark, base)

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from deliverlake.functions.events import RECORD_COORDINATES, landed_projection, parse_topic
+from deliverlake.streaming.compaction import compact_tables, read_landed_files
 from deliverlake.topics import CALENDAR_COLUMNS, TOPICS, topic_schema
 
 DEFAULT_TRIGGER = "1 minute"
@@ -226,7 +227,7 @@ def start_console_preview(
 
 def read_landed(spark: SparkSession, table_path: str, topic: str) -> DataFrame:
     """Read back a landed table (only committed files are visible), with its declared schema."""
-    return spark.read.schema(landed_schema(topic)).parquet(table_path)
+    return read_landed_files(spark, table_path, landed_schema(topic))
 
 
 @dataclass(frozen=True)
@@ -243,6 +244,12 @@ class LandingLayout:
         return f"{self.checkpoint_root.rstrip('/')}/{topic}"
 
 
+def compact_topics(spark: SparkSession, layout: LandingLayout, topics: Iterable[str] = TOPICS) -> dict[str, int]:
+    """Merge the small files of each topic's table; the number of hours compacted by topic."""
+    tables = {layout.table(t): landed_schema(t) for t in topics}
+    return dict(zip(topics, compact_tables(spark, tables).values()))
+
+
 def start_topics(
     records_for: Callable[[str], DataFrame],
     layout: LandingLayout,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deliverlake.plans import broker, catalogue, couriers, deliveries, exports, orders, reviews
+from deliverlake.plans import broker, catalogue, couriers, deliveries, exports, kpis, orders, reviews
 from deliverlake.streaming import ingest, live
 
 TABLES = [
@@ -58,6 +58,7 @@ CASES = [
     (couriers.courier_utilisation_by_hour, couriers.COURIER_UTILISATION_BY_HOUR_SQL),
     (catalogue.items_ordered_together, catalogue.ITEMS_ORDERED_TOGETHER_SQL),
     (catalogue.order_total_audit, catalogue.ORDER_TOTAL_AUDIT_SQL),
+    (kpis.marketplace_daily_kpis, kpis.MARKETPLACE_DAILY_KPIS_SQL),
 ]
 
 
