@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructType
 
+from deliverlake.functions.columns import let
 from deliverlake.functions.time import calendar_columns
 from deliverlake.topics import CALENDAR_COLUMNS, topic_schema
 
@@ -55,8 +56,7 @@ def parse_strictly(text: Column, kind: DataType) -> Column:
     read = F.from_json(wrapped, whole, _STRICT)
     may_add = text.rlike(r'[\]}]\s*,\s*"')
     alone = F.when(may_add, F.size(F.json_object_keys(wrapped)) == 2).otherwise(True)
-    # Inside the function the reading is a variable, so the text is parsed once.
-    return F.transform(F.array(read), lambda r: F.when((r[_END] == 1) & alone, r["e"]))[0]
+    return let(read, lambda r: F.when((r[_END] == 1) & alone, r["e"]))
 
 
 def parse_payload(text: Column, topic: str) -> Column:
