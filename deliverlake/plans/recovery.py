@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    IntegralType,
     MapType,
     StringType,
     StructType,
@@ -66,14 +67,23 @@ def _instant(text: Column) -> Column:
     return F.when(epoch >= FIRST_MILLIS, F.timestamp_millis(epoch)).otherwise(parse_strictly(text, TimestampType()))
 
 
+def _scalar(value: Column, kind: DataType) -> Column:
+    """A variant as text, truth value or number."""
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).otherwise(F.nullif(F.to_json(value), F.lit("null")))
+    if isinstance(kind, BooleanType):
+        return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+    form = r"\A-?[0-9]+\z" if isinstance(kind, IntegralType) else _NUMBER
+    return let(_number_text(value), lambda text: F.when(text.rlike(form), text.try_cast(kind)))
+
+
 def _field(strict: Column, value: Column, kind: DataType) -> Column:
     """One field from its strict reading and its variant."""
     if isinstance(kind, StructType):
         return let(F.to_json(value), lambda text: read_leniently(text, kind))
     if isinstance(kind, TimestampType):
         return F.coalesce(let(_number_text(value), _instant), strict)
-    text = F.to_json(value) if isinstance(kind, (StringType, BooleanType)) else _number_text(value)
-    return F.coalesce(strict, let(text, lambda t: parse_strictly(t, kind)))
+    return F.coalesce(strict, _scalar(value, kind))
 
 
 def read_leniently(text: Column, schema: StructType) -> Column:
@@ -94,11 +104,16 @@ def recovered_records(records: DataFrame, topic: str) -> DataFrame:
     """
     schema = topic_schema(topic)
     readings = lambda text: F.struct(parse_strictly(text, schema).alias("strict"), read_leniently(text, schema).alias("event"))
-    read = records.where(F.col("topic") == topic).select(*RECORD_COORDINATES, let(payload_text("value"), readings).alias("r"))
-    read = read.select(*RECORD_COORDINATES, "r.*")
-    differs = [F.when(~F.col("event")[n].eqNullSafe(F.col("strict")[n]), F.lit(n)) for n in schema.names]
-    found = read.withColumn("recovered", F.array_compact(F.array(*differs))).where(F.size("recovered") > 0)
-    return found.drop("strict").dropDuplicates(list(RECORD_COORDINATES))
+
+    def compared(r: Column) -> Column:
+        differs = [F.when(~r["event"][n].eqNullSafe(r["strict"][n]), F.lit(n)) for n in schema.names]
+        kept = lambda names: F.struct(F.when(F.size(names) > 0, r["event"]).alias("event"), names.alias("recovered"))
+        return let(F.array_compact(F.array(*differs)), kept)
+
+    read = records.where(F.col("topic") == topic).select(*RECORD_COORDINATES, let(let(payload_text("value"), readings), compared).alias("found"))
+    # Copies go first, so that the filter needs no reading of its own. Records without a find are only their coordinates here.
+    once = read.dropDuplicates(list(RECORD_COORDINATES))
+    return once.where(F.size("found.recovered") > 0).select(*RECORD_COORDINATES, "found.*")
 
 
 def recover_topics(records: DataFrame, folder: str) -> DataFrame:
