@@ -8,8 +8,9 @@ below run over captured records.
 Common rules of the live queries: a record is one (topic, partition, offset);
 records with no event time, or an event time more than one hour after the
 broker received them (bad device clocks), are discarded first; the event-time
-watermark allows 10 minutes of lateness, so records up to 10 minutes late
-always count and later ones may be dropped once their window has closed.
+watermark stays 70 minutes behind, for clocks up to an hour ahead and 10 minutes of
+lateness, so records up to 10 minutes late always count and later ones may be
+dropped once their window has closed.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def _make_first_arrival():
     """The per-order state function, built in a closure so that it ships to Python workers by value."""
 
     def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit an order's first record in arrival order once; remember the id for 10 minutes of event time."""
+        """Emit an order's first record in arrival order once; remember the id until the watermark is 10 minutes past it."""
         if state.hasTimedOut:
             state.remove()
             return
@@ -205,7 +206,7 @@ JOIN_WINDOW = "3 hours"
 def placed_delivered_frame(records: DataFrame) -> DataFrame:
     """Delivered orders joined to their placement within 3 hours, with door-to-door minutes.
 
-    Both sides carry a 10-minute watermark and the join condition bounds the
+    Both sides carry the event-time watermark and the join condition bounds the
     delivery time to [placed, placed + 3 hours], so Spark can drop join
     state once the watermark has passed that range.
     """
