@@ -19,18 +19,20 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deliverlake.llm.frames import table
+from deliverlake.llm.frames import let, table
 
 SHARDS = 40
 #: Bytes a stored document takes besides its text.
 OVERHEAD = 16
 BLOCK_ROWS = 50_000
+LEVELS = ("region", "rack", "shard")
 
 
 class Shard(NamedTuple):
@@ -50,35 +52,39 @@ def with_new_shard(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
     return [*tree, Shard(*(max(level) + 1 for level in list(zip(*tree))[:3]), weight)]
 
 
-def _draw(doc_id: Column, level: str, weights: dict[int, float]) -> Column:
-    """The child that wins: each child's wait is exponential with its weight as the rate."""
-    if len(weights) == 1:
-        return F.lit(next(iter(weights)))
+def _nodes(tree: list[Shard], depth: int = 0) -> list[dict]:
+    """The nodes of one level with their weights, and below each its own children."""
+    below: dict[int, list[Shard]] = {}
+    for leaf in tree:
+        if leaf.weight > 0:
+            below.setdefault(leaf[depth], []).append(leaf)
+    return [
+        {"node": node, "name": f"{LEVELS[depth]} {node}", "weight": sum(leaf.weight for leaf in leaves)}
+        | ({"below": _nodes(leaves, depth + 1)} if depth + 1 < len(LEVELS) else {})
+        for node, leaves in sorted(below.items())
+    ]
 
-    def wait(child: int, weight: float) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(f"{level} {child}")), 11) + 0.5) * 2.0**-53
-        return F.struct((-F.log(uniform) / weight).alias("wait"), F.lit(child).alias("child"))
 
-    return F.array_min(F.array(*[wait(c, w) for c, w in sorted(weights.items()) if w > 0]))["child"]
+def place(docs: DataFrame, tree: list[Shard], column: str, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with the shard of each document as ``column``.
 
+    The tree is one constant in the plan, so the plan doesn't grow with the shards.
+    """
 
-def place(docs: DataFrame, tree: list[Shard], column: str, doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with the shard of each document as ``column``."""
-    levels = ("region", "rack", "shard")
-    at = F.lit(0)  # the root
-    placed, parents = docs, {0: tree}
-    for depth, level in enumerate(levels):
-        name, choice, below = f"{column}_{level}", None, {}
-        for parent, leaves in parents.items():
-            weights: dict[int, float] = {}
-            for leaf in leaves:
-                weights[leaf[depth]] = weights.get(leaf[depth], 0.0) + leaf.weight
-                below.setdefault(leaf[depth], []).append(leaf)
-            if sum(weights.values()) > 0:
-                drawn = _draw(F.col(doc_id), level, weights)
-                choice = F.when(at == parent, drawn) if choice is None else choice.when(at == parent, drawn)
-        placed, at, parents = placed.withColumn(name, choice), F.col(name), below
-    return placed.withColumn(column, at.cast("int")).drop(*[f"{column}_{level}" for level in levels])
+    def best(nodes: Column) -> Column:
+        """The node that wins: each one's wait is exponential with its weight as the rate."""
+
+        def wait(node: Column, i: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, node["name"]), 11) + 0.5) * 2.0**-53
+            return F.struct((-F.log(uniform) / node["weight"]).alias("wait"), i.alias("i"))
+
+        return nodes[F.array_min(F.transform(nodes, wait))["i"]]
+
+    level = "array<struct<node: int, name: string, weight: double{}>>"
+    schema = level.format(", below: " + level.format(", below: " + level.format("")))
+    region = let(F.from_json(F.lit(json.dumps(_nodes(tree))), schema), best)
+    rack = let(region["below"], best)
+    return docs.withColumn(column, let(rack["below"], best)["node"])
 
 
 def with_slots(placed: DataFrame, ids: DataFrame, blocks: int) -> DataFrame:

@@ -1,6 +1,9 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
+import xxhash
+
 from deliverlake.llm import sharding
 
 
@@ -30,3 +33,33 @@ def test_weights_set_the_shares_and_confine_movement(spark):
     assert abs(Counter(r.a for r in both)[3] - 10000) < 500 and not any(r.a == 4 for r in both)
     moved = [r for r in both if r.a != r.b]
     assert moved and all(r.b == 3 for r in moved)
+
+
+def test_every_level_is_drawn_by_weighted_hashes(spark):
+    """A plain descent of the tree. Spark's hash of two values seeds the second with the first."""
+    tree = [sharding.Shard(s % 3, s % 9, s, 1.0 + s % 4) for s in range(27)]
+
+    def draw(i, level, weights):
+        seed = xxhash.xxh64_intdigest(i.to_bytes(8, "little", signed=True), 42)
+        wait = lambda node: -math.log(((xxhash.xxh64_intdigest(f"{level} {node}", seed) >> 11) + 0.5) * 2.0**-53) / weights[node]
+        return min(weights, key=wait)
+
+    for row in sharding.place(spark.range(-50, 500).withColumnRenamed("id", "doc_id"), tree, "shard").collect():
+        leaves = tree
+        for depth, level in enumerate(sharding.LEVELS):
+            weights = Counter()
+            for leaf in leaves:
+                weights[leaf[depth]] += leaf.weight
+            chosen = draw(row.doc_id, level, weights)
+            leaves = [leaf for leaf in leaves if leaf[depth] == chosen]
+        assert row.shard == leaves[0].shard
+
+
+def test_the_plan_does_not_grow_with_the_shards(spark):
+    ids = spark.range(5).withColumnRenamed("id", "doc_id")
+
+    def operations(shards):
+        plan = sharding.place(ids, sharding.even_tree(shards), "shard")._jdf.queryExecution().analyzed().toString()
+        return plan.count("xxhash64"), plan.count("(")
+
+    assert operations(40) == operations(4000)
