@@ -48,10 +48,10 @@ def test_related_licenses_are_told_apart(spark):
     apache = licenses.NOTICES[1][1]
     texts = {
         header.format("GNU General Public License"): "gpl",
-        header.format("GNU Affero General Public License"): "",
+        header.format("GNU Affero General Public License"): "agpl",
         header.format("GNU Lesser General Public License"): "lgpl",
         header.format("GNU General Private License"): "",
-        header.format("GNU Affero General Public License") + " x" * 40 + " " + header.format("GNU General Public License"): "gpl",
+        header.format("GNU Affero General Public License") + " x" * 40 + " " + header.format("GNU General Public License"): "agpl,gpl",
         apache.replace("2.0", '2.0 (the "License")'): "apache-2",
         apache.replace("Version 2.0", "Version 1.1"): "",
         licenses.NOTICES[2][1].replace("are permitted", "are not permitted"): "",
@@ -59,7 +59,31 @@ def test_related_licenses_are_told_apart(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert [got[i].labels for i in range(len(texts))] == list(texts.values())
-    assert got[0].score == 1 and got[1].score == 0
+    assert got[0].score == got[1].score == 1 and got[3].score == 0
+
+
+def test_the_longest_name_counts(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "under the Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Creative Commons Attribution-Non-Commercial-No-Derivs 3.0": "cc-by-nc-nd",
+        "available under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "Creative Commons Attribution 4.0, pictures Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by,cc-by-nc-sa",
+        "Creative Commons": "",
+        licenses.NOTICES[0][1] + " x" * 30 + " " + licenses.NOTICES[4][1]: "boost,mit",
+        licenses.NOTICES[4][1]: "boost",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_every_notice_is_found_in_itself(spark):
+    known = licenses.notices()
+    docs = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(known)], "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i].labels for i in range(len(known))] == [label for label, _, _ in known]
+    assert all(r.score == 1 for r in got.values())
 
 
 def test_windows_count_in_the_order_of_the_notice(spark):
