@@ -7,6 +7,10 @@ the newest complete one, so a merge that fails half-way changes nothing for
 them; older snapshots stay until whoever runs the table retires them. One
 merge may write to a table at a time: of two at once, one fails.
 
+A large table can be kept in buckets, by a hash of the key. A merge then reads
+and rewrites only the buckets its incoming keys fall into. Each snapshot lists
+where every bucket stands, so the others stay where an earlier merge wrote them.
+
 The winner is chosen by a grouped ``max`` over ``(ordering..., row)``, which is
 partially aggregated before the shuffle. Latest-wins is idempotent: merging
 the same input again, or a table into itself, changes nothing.
@@ -15,6 +19,7 @@ the same input again, or a table into itself, changes nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,16 @@ from deliverlake.sources.files import child_names, create_marker, path_exists
 
 SNAPSHOT = "snapshot-"
 COMPLETE = "_COMPLETE"
+LISTING = "buckets"
+#: Buckets of a new table. A merge of few keys profits from many, a small table from few.
+BUCKETS = 64
+
+
+class Buckets(NamedTuple):
+    """``numbers`` of the buckets that a merge rewrites, of ``count`` in all."""
+
+    count: int
+    numbers: set[int]
 
 
 def latest_wins(
@@ -63,15 +78,68 @@ def _snapshots(spark: SparkSession, table: str) -> list[int]:
     return sorted((int(n[len(SNAPSHOT):]) for n in names if n.startswith(SNAPSHOT)), reverse=True)
 
 
-def read_current(spark: SparkSession, table: str, part: str) -> DataFrame | None:
-    """``part`` of the newest complete snapshot of ``table``; None before the first merge."""
+def _current(spark: SparkSession, table: str) -> str | None:
+    """The folder of the newest complete snapshot."""
     for number in _snapshots(spark, table):
         folder = f"{table}/{SNAPSHOT}{number}"
         if path_exists(spark, f"{folder}/{COMPLETE}"):
-            return spark.read.parquet(f"{folder}/{part}")
+            return folder
     return None
 
 
+def _listing(spark: SparkSession, folder: str | None) -> list[tuple[str, int, int, int]] | None:
+    """``part, bucket, snapshot, count`` for each bucket with rows; None for a table without buckets."""
+    if folder is None or not path_exists(spark, f"{folder}/{LISTING}"):
+        return None
+    return [tuple(r) for r in spark.read.parquet(f"{folder}/{LISTING}").collect()]
+
+
+def read_current(spark: SparkSession, table: str, part: str, buckets: Buckets | None = None) -> DataFrame | None:
+    """``part`` of the newest complete snapshot of ``table``, or only ``buckets`` of it; None if nothing is there."""
+    folder = _current(spark, table)
+    listing = _listing(spark, folder)
+    if folder is None or listing is None:
+        return None if folder is None else spark.read.parquet(f"{folder}/{part}")
+    held = [(s, b) for p, b, s, _ in listing if p == part and (buckets is None or b in buckets.numbers)]
+    return spark.read.parquet(*[f"{table}/{SNAPSHOT}{s}/{part}/key_bucket={b}" for s, b in held]) if held else None
+
+
+def touched_buckets(table: str, keys: DataFrame, count: int = BUCKETS) -> Buckets:
+    """The buckets of ``table`` that hold the values of the only column of ``keys``.
+
+    A new table, and one that had no buckets so far, gets ``count`` buckets and is written whole.
+    """
+    listing = _listing(keys.sparkSession, _current(keys.sparkSession, table))
+    if not listing:
+        return Buckets(count, set(range(count)))
+    count = listing[0][3]
+    return Buckets(count, {r[0] for r in keys.select(_bucket(keys.columns[0], count)).distinct().collect()})
+
+
+def _bucket(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
+def publish_buckets(spark: SparkSession, table: str, parts: Mapping[str, DataFrame], key: str, buckets: Buckets) -> dict[str, DataFrame]:
+    """Write ``parts``, the new rows of ``buckets``, as the next snapshot and return the whole table read back.
+
+    Spark splits large buckets into several files and writes small ones together in one task.
+    """
+    number = max(_snapshots(spark, table), default=0) + 1
+    folder = f"{table}/{SNAPSHOT}{number}"
+    listing = [r for r in _listing(spark, _current(spark, table)) or [] if r[1] not in buckets.numbers]
+    for name, df in parts.items():
+        rows = df.withColumn("key_bucket", _bucket(key, buckets.count)).hint("rebalance", "key_bucket")
+        rows.sortWithinPartitions("key_bucket", key).write.partitionBy("key_bucket").parquet(f"{folder}/{name}")
+        written = [n.split("=")[1] for n in child_names(spark, f"{folder}/{name}") if n.startswith("key_bucket=")]
+        listing += [(name, int(b), number, buckets.count) for b in written]
+    listed = spark.createDataFrame(listing, "part string, bucket int, snapshot int, count int")
+    listed.coalesce(1).write.parquet(f"{folder}/{LISTING}")
+    create_marker(spark, f"{folder}/{COMPLETE}")
+    current = {name: read_current(spark, table, name) for name in parts}
+    return {name: spark.createDataFrame([], parts[name].schema) if df is None else df for name, df in current.items()}
+
+
 def publish(spark: SparkSession, table: str, parts: Mapping[str, DataFrame], key: str | None = None) -> dict[str, DataFrame]:
     """Write ``parts`` as the next snapshot of ``table``, make it current and return it read back."""
     number = max(_snapshots(spark, table), default=0) + 1

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from deliverlake.operators.merge import publish, read_current, write_snapshot
+from deliverlake.operators.merge import BUCKETS, publish, publish_buckets, read_current, touched_buckets, write_snapshot
 from deliverlake.plans import broker, catalogue, orders
 from deliverlake.plans.exports import export_csv
 from deliverlake.sources.broker import RECORD_SCHEMA
@@ -61,6 +61,36 @@ def test_an_unfinished_merge_is_not_seen(spark, tmp_path):
     assert read_current(spark, table, "rows").count() == 4
 
 
+def merge_numbers(spark, table, rows):
+    """Keep the greatest ``n`` of every ``id``."""
+    incoming = spark.createDataFrame(rows, "id long, n long")
+    buckets = touched_buckets(table, incoming.select("id"))
+    standing = read_current(spark, table, "rows", buckets)
+    both = incoming if standing is None else standing.unionByName(incoming)
+    return publish_buckets(spark, table, {"rows": both.groupBy("id").agg(F.max("n").alias("n"))}, "id", buckets)["rows"]
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = str(tmp_path / "table")
+    files = lambda df: {f for f in df.inputFiles()}
+    first = merge_numbers(spark, table, [(i, 0) for i in range(1000)])
+    assert first.count() == 1000 and len(files(first)) >= BUCKETS
+    second = merge_numbers(spark, table, [(7, 5), (8, -1), (5000, 1)])
+    assert {(r.id, r.n) for r in second.collect()} == {(i, 5 if i == 7 else 0) for i in range(1000)} | {(5000, 1)}
+    assert 1 <= len(files(second) - files(first)) <= 3 and len(files(first) - files(second)) <= 3
+    (tmp_path / "table" / "snapshot-2" / "_COMPLETE").unlink()  # as if the second merge had not ended
+    third = merge_numbers(spark, table, [(9, 9)])
+    assert {r.id for r in third.where("n != 0").collect()} == {9} and third.count() == 1000
+
+
+def test_a_table_without_buckets_gets_them(spark, tmp_path):
+    table = str(tmp_path / "table")
+    publish(spark, table, {"rows": spark.range(100).withColumn("n", F.lit(3).cast("long"))}, "id")
+    got = merge_numbers(spark, table, [(1, 4), (None, 1)])
+    assert got.count() == 101 and got.where("id = 1").first().n == 4
+    assert merge_numbers(spark, str(tmp_path / "empty"), []).count() == 0
+
+
 def test_csv_tells_nulls_from_text_that_looks_like_them(spark, tmp_path):
     texts = [None, "", "N", "\\N", "\\\\N", "a\\N", "\\N\n", " \\N"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
