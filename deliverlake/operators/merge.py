@@ -18,6 +18,7 @@ the same input again, or a table into itself, changes nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -31,8 +32,9 @@ from deliverlake.sources.files import child_names, create_marker, path_exists
 SNAPSHOT = "snapshot-"
 COMPLETE = "_COMPLETE"
 LISTING = "buckets"
-#: Buckets of a new table. A merge of few keys profits from many, a small table from few.
-BUCKETS = 64
+#: A new table gets a bucket for so many incoming rows, but at least and at most so many buckets.
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 8192
 
 
 class Buckets(NamedTuple):
@@ -87,11 +89,18 @@ def _current(spark: SparkSession, table: str) -> str | None:
     return None
 
 
+_LISTED = "part string, bucket int, snapshot int, count int"
+
+
 def _listing(spark: SparkSession, folder: str | None) -> list[tuple[str, int, int, int]] | None:
     """``part, bucket, snapshot, count`` for each bucket with rows; None for a table without buckets."""
     if folder is None or not path_exists(spark, f"{folder}/{LISTING}"):
         return None
-    return [tuple(r) for r in spark.read.parquet(f"{folder}/{LISTING}").collect()]
+    return [tuple(r) for r in spark.read.schema(_LISTED).parquet(f"{folder}/{LISTING}").collect()]
+
+
+def _bucket_paths(table: str, part: str, listing: list[tuple[str, int, int, int]]) -> list[str]:
+    return [f"{table}/{SNAPSHOT}{snapshot}/{part}/key_bucket={bucket}" for name, bucket, snapshot, _ in listing if name == part]
 
 
 def read_current(spark: SparkSession, table: str, part: str, buckets: Buckets | None = None) -> DataFrame | None:
@@ -100,17 +109,18 @@ def read_current(spark: SparkSession, table: str, part: str, buckets: Buckets |
     listing = _listing(spark, folder)
     if folder is None or listing is None:
         return None if folder is None else spark.read.parquet(f"{folder}/{part}")
-    held = [(s, b) for p, b, s, _ in listing if p == part and (buckets is None or b in buckets.numbers)]
-    return spark.read.parquet(*[f"{table}/{SNAPSHOT}{s}/{part}/key_bucket={b}" for s, b in held]) if held else None
+    paths = _bucket_paths(table, part, [r for r in listing if buckets is None or r[1] in buckets.numbers])
+    return spark.read.parquet(*paths) if paths else None
 
 
-def touched_buckets(table: str, keys: DataFrame, count: int = BUCKETS) -> Buckets:
+def touched_buckets(table: str, keys: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Buckets:
     """The buckets of ``table`` that hold the values of the only column of ``keys``.
 
-    A new table, and one that had no buckets so far, gets ``count`` buckets and is written whole.
+    A new table, and one that had no buckets so far, is written whole. The number of its buckets stays.
     """
     listing = _listing(keys.sparkSession, _current(keys.sparkSession, table))
     if not listing:
+        count = min(max(math.ceil(keys.count() / bucket_rows), MIN_BUCKETS), MAX_BUCKETS)
         return Buckets(count, set(range(count)))
     count = listing[0][3]
     return Buckets(count, {r[0] for r in keys.select(_bucket(keys.columns[0], count)).distinct().collect()})
@@ -133,11 +143,13 @@ def publish_buckets(spark: SparkSession, table: str, parts: Mapping[str, DataFra
         rows.sortWithinPartitions("key_bucket", key).write.partitionBy("key_bucket").parquet(f"{folder}/{name}")
         written = [n.split("=")[1] for n in child_names(spark, f"{folder}/{name}") if n.startswith("key_bucket=")]
         listing += [(name, int(b), number, buckets.count) for b in written]
-    listed = spark.createDataFrame(listing, "part string, bucket int, snapshot int, count int")
-    listed.coalesce(1).write.parquet(f"{folder}/{LISTING}")
+    spark.createDataFrame(listing, _LISTED).coalesce(1).write.parquet(f"{folder}/{LISTING}")
     create_marker(spark, f"{folder}/{COMPLETE}")
-    current = {name: read_current(spark, table, name) for name in parts}
-    return {name: spark.createDataFrame([], parts[name].schema) if df is None else df for name, df in current.items()}
+    paths = {name: _bucket_paths(table, name, listing) for name in parts}
+    return {
+        name: spark.read.schema(df.schema).parquet(*paths[name]) if paths[name] else spark.createDataFrame([], df.schema)
+        for name, df in parts.items()
+    }
 
 
 def publish(spark: SparkSession, table: str, parts: Mapping[str, DataFrame], key: str | None = None) -> dict[str, DataFrame]:

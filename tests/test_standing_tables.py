@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from deliverlake.operators.merge import BUCKETS, publish, publish_buckets, read_current, touched_buckets, write_snapshot
+from deliverlake.operators.merge import publish, publish_buckets, read_current, touched_buckets, write_snapshot
 from deliverlake.plans import broker, catalogue, orders
 from deliverlake.plans.exports import export_csv
 from deliverlake.sources.broker import RECORD_SCHEMA
@@ -64,7 +64,7 @@ def test_an_unfinished_merge_is_not_seen(spark, tmp_path):
 def merge_numbers(spark, table, rows):
     """Keep the greatest ``n`` of every ``id``."""
     incoming = spark.createDataFrame(rows, "id long, n long")
-    buckets = touched_buckets(table, incoming.select("id"))
+    buckets = touched_buckets(table, incoming.select("id"), bucket_rows=20)
     standing = read_current(spark, table, "rows", buckets)
     both = incoming if standing is None else standing.unionByName(incoming)
     return publish_buckets(spark, table, {"rows": both.groupBy("id").agg(F.max("n").alias("n"))}, "id", buckets)["rows"]
@@ -74,7 +74,7 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     table = str(tmp_path / "table")
     files = lambda df: {f for f in df.inputFiles()}
     first = merge_numbers(spark, table, [(i, 0) for i in range(1000)])
-    assert first.count() == 1000 and len(files(first)) >= BUCKETS
+    assert first.count() == 1000 and len(files(first)) == 50
     second = merge_numbers(spark, table, [(7, 5), (8, -1), (5000, 1)])
     assert {(r.id, r.n) for r in second.collect()} == {(i, 5 if i == 7 else 0) for i in range(1000)} | {(5000, 1)}
     assert 1 <= len(files(second) - files(first)) <= 3 and len(files(first) - files(second)) <= 3
