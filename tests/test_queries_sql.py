@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deliverlake.plans import broker, catalogue, couriers, deliveries, exports, kpis, orders, reviews
+from deliverlake.plans import broker, catalogue, couriers, deliveries, exports, kpis, orders, preparation, reviews
 from deliverlake.streaming import ingest, live
 
 TABLES = [
     "topic_messages",
-    "order_placed_events", "order_delivery_events", "review_events", "partner_location_events",
+    "order_placed_events", "order_preparation_events", "order_ready_events", "order_delivery_events", "review_events", "partner_location_events",
     "restaurant_created_events", "menu_item_created_events", "delivery_partner_created_events", "user_created_events",
 ]
 
@@ -58,6 +58,7 @@ CASES = [
     (couriers.courier_utilisation_by_hour, couriers.COURIER_UTILISATION_BY_HOUR_SQL),
     (catalogue.items_ordered_together, catalogue.ITEMS_ORDERED_TOGETHER_SQL),
     (catalogue.order_total_audit, catalogue.ORDER_TOTAL_AUDIT_SQL),
+    (preparation.restaurant_prep_time_drift, preparation.RESTAURANT_PREP_TIME_DRIFT_SQL),
     (kpis.marketplace_daily_kpis, kpis.MARKETPLACE_DAILY_KPIS_SQL),
 ]
 
