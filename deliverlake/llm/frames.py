@@ -51,9 +51,11 @@ def join_checked(rows: DataFrame, facts: DataFrame, on: str, spread: list[str],
 
     ``facts`` is counted first (so it should be written already) and broadcast
     if small. Otherwise both meet on salted keys: ``spread`` names columns of
-    ``rows`` that differ within a key.
+    ``rows`` that differ within a key. That join is a sort-merge join by name:
+    Spark judges ``facts`` by the size of its files, which compress well, and
+    would else broadcast all its salted copies.
     """
     if facts.count() <= (BROADCAST_ROWS if limit is None else limit):
         return rows.join(F.broadcast(facts), on, how)
     copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS))).join(copies, [on, "salt"], how).drop("salt")
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS))).join(copies.hint("merge"), [on, "salt"], how).drop("salt")

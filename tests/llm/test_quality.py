@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deliverlake.llm import quality
-from deliverlake.llm.frames import join_checked
+from deliverlake.llm.frames import join_checked, materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [
@@ -85,3 +85,12 @@ def test_many_hosts_meet_their_documents_on_salted_keys(spark):
     salted = joined(3)
     assert "salt" in plan(salted) and "salt" not in salted.columns
     assert sorted(map(str, salted.collect())) == sorted(map(str, joined(9).collect()))
+
+
+def test_salted_copies_are_never_broadcast(spark):
+    """Files of facts compress well, so their size says little about the copies made of them."""
+    facts = materialize(spark.range(300_000).select("id", (F.col("id") % 2).alias("fact")), "facts-of-a-test")
+    rows = spark.range(1_000_000).select((F.col("id") % 400_000).alias("id"), F.col("id").alias("n"))
+    for how in ("left", "inner"):
+        joined = join_checked(rows, facts, "id", ["n"], how)
+        assert "BroadcastHashJoin" not in plan(joined) and "SortMergeJoin" in plan(joined)
