@@ -18,6 +18,8 @@ on the event time -> append to ``<output>/<topic>`` partitioned by
   offset to a query once, so Kafka landings switch this step (and its
   state) off with ``replay_horizon=None``.
 * Rows with a null ``timestamp`` are kept, under the null partition folders.
+* Rows meet by hour before they are written. Otherwise every task of the
+  de-duplication would write a file of its own into every hour's folder.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ DEFAULT_TRIGGER = "1 minute"
 LATENESS = "10 minutes"
 REPLAY_HORIZON = "7 days"
 FORMATS = ("parquet", "orc", "csv", "json")
+#: Tasks that write the rows of one hour, so that a busy hour does not load a single one.
+WRITERS_PER_HOUR = 4
 
 # CSV that reads back as written: header, RFC 4180 quoting, nulls as \N so
 # they differ from empty text (text that looks like it gets one more backslash), white space kept (the writer trims by
@@ -110,9 +114,13 @@ def landing_frame(
     """The streaming frame of one topic's landed rows (not started).
 
     No stateful operator depends on the event-time watermark, so late rows
-    are never dropped.
+    are never dropped. Without the de-duplication rows stay in the source's
+    partitions, which are few.
     """
-    return landed_projection(parsed_stream(records, topic, lateness, replay_horizon), topic)
+    parsed = parsed_stream(records, topic, lateness, replay_horizon)
+    if replay_horizon is not None:
+        parsed = parsed.repartition(*CALENDAR_COLUMNS, F.pmod(F.col("kafka_offset"), F.lit(WRITERS_PER_HOUR)))
+    return landed_projection(parsed, topic)
 
 
 def text_safe(df: DataFrame) -> DataFrame:

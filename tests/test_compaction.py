@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deliverlake.sources.broker import RECORD_SCHEMA, captured_stream
 from deliverlake.sources.landed import read_table
 from deliverlake.streaming import compaction
-from deliverlake.streaming.landing import LandingLayout, compact_topics, landed_schema, read_landed, start_landing, supervise
+from deliverlake.streaming.landing import WRITERS_PER_HOUR, LandingLayout, compact_topics, landed_schema, read_landed, start_landing, supervise
 
 TOPIC = "order_cancellation_events"
 NOON = dt.datetime(2026, 3, 30, 12, 5)
@@ -91,3 +91,9 @@ def test_large_hours_keep_several_files(spark, landing):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert rows() == plain() and 1 < files()[5] <= 7
     assert compaction.compact_table(spark, layout.table(TOPIC), schema, size // 6) == 0
+
+
+def test_an_hour_is_landed_in_few_files(spark, landing):
+    layout, land, rows, plain, files = landing
+    land(*[5] * 60, 6)
+    assert files()[5] <= WRITERS_PER_HOUR and files()[6] == 1 and sum(rows().values()) == 61
