@@ -42,6 +42,8 @@ REPLAY_HORIZON = "7 days"
 FORMATS = ("parquet", "orc", "csv", "json")
 #: Tasks that write the rows of one hour, so that a busy hour does not load a single one.
 WRITERS_PER_HOUR = 4
+#: Parts of a topic's remembered coordinates on a small cluster.
+MIN_STATE_PARTS = 16
 
 # CSV that reads back as written: header, RFC 4180 quoting, nulls as \N so
 # they differ from empty text (text that looks like it gets one more backslash), white space kept (the writer trims by
@@ -184,34 +186,42 @@ def start_landing(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    with single_stateful_operator(records.sparkSession):
+    with landing_settings(records.sparkSession):
         return writer.start(table_path)
 
 
-class single_stateful_operator:
-    """Let a query declare two watermarks ahead of its only stateful operator.
+class landing_settings:
+    """The session's settings while a landing query starts; it keeps them, and the session gets its own back.
 
-    Spark refuses a second watermark once queries may chain stateful
-    operators; a landing query has exactly one (the replay de-duplication),
-    so it starts with chaining switched off. A started query keeps the
-    settings it started with; the session's own value is restored after.
+    * Spark refuses a second watermark once queries may chain stateful
+      operators. A landing query has exactly one (the replay de-duplication),
+      so chaining is switched off.
+    * Every part of the remembered coordinates is committed with each
+      micro-batch, for each topic. There are two for each core, at least
+      ``MIN_STATE_PARTS``, and never more than the session's shuffle partitions.
+      The checkpoint fixes their number.
     """
 
-    KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
-
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.settings = {
+            "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+            "spark.sql.shuffle.partitions": str(min(parts, max(MIN_STATE_PARTS, 2 * spark.sparkContext.defaultParallelism))),
+        }
 
     def __enter__(self):
-        self.before = self.spark.conf.get(self.KEY, None)
-        self.spark.conf.set(self.KEY, "false")
+        self.before = {k: self.spark.conf.get(k, None) for k in self.settings}
+        for k, v in self.settings.items():
+            self.spark.conf.set(k, v)
         return self
 
     def __exit__(self, *exc):
-        if self.before is None:
-            self.spark.conf.unset(self.KEY)
-        else:
-            self.spark.conf.set(self.KEY, self.before)
+        for k, v in self.before.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
         return False
 
 

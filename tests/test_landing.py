@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deliverlake.plans.exports import StreamingSinkFolderError, append_batch, export_csv, export_orc
-from deliverlake.streaming.landing import LandingLayout, read_landed, start_landing, supervise
+from deliverlake.streaming.landing import MIN_STATE_PARTS, LandingLayout, landing_settings, read_landed, start_landing, supervise
 from deliverlake.sources.broker import RECORD_SCHEMA, captured_stream, kafka_options
 
 TOPIC = "order_cancellation_events"
@@ -122,3 +122,16 @@ def test_batch_append_doubles_and_refuses_sink_folder(spark, tmp_path):
     (sink / "_spark_metadata").mkdir(parents=True)
     with pytest.raises(StreamingSinkFolderError):
         append_batch(df, str(sink))
+
+
+def test_state_parts_follow_the_cores(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        for given, wanted in (("100000", max(MIN_STATE_PARTS, 2 * spark.sparkContext.defaultParallelism)), ("3", 3)):
+            spark.conf.set(key, given)
+            with landing_settings(spark):
+                assert int(spark.conf.get(key)) == wanted
+            assert spark.conf.get(key) == given
+    finally:
+        spark.conf.set(key, before)
