@@ -29,12 +29,14 @@ FEATURES = 1 << 16
 MIN_PROBABILITY = 0.6
 
 
-def letter_groups(text: Column) -> Column:
+def letter_groups(text: Column, once: bool = False) -> Column:
     """Groups of one to three letters that follow each other in the words of ``text``, word ends as spaces.
 
     Runs of over 40 letters are taken in pieces, which bounds the work a letter costs.
+    ``once`` takes repeated words once, for those who only ask which groups occur.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}{1,40}"), F.lit(0))
+    words = F.array_distinct(words) if once else words
 
     def of_size(word: Column, size: int) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(word) - size + 1), lambda i: F.substring(word, i, F.lit(size)))
@@ -48,7 +50,7 @@ def letter_groups(text: Column) -> Column:
 
 def fit_languages(texts: DataFrame, text: str = "text", lang: str = "lang") -> PipelineModel | None:
     """A model of the languages of ``texts``; None if no text has a language."""
-    known = texts.select(letter_groups(texts[text]).alias("groups"), texts[lang].alias("lang")).where(F.col("lang").isNotNull())
+    known = texts.select(letter_groups(texts[text], once=True).alias("groups"), texts[lang].alias("lang")).where(F.col("lang").isNotNull())
     sizes = known.groupBy("lang").count()
     indexer = StringIndexer(inputCol="lang", outputCol="label").fit(sizes)
     if not indexer.labels:
@@ -64,7 +66,7 @@ def with_language(rows: DataFrame, model: PipelineModel | None, text: Column, *k
     """``keep`` and the ``language`` of ``text`` for every row."""
     if model is None:
         return rows.select(*keep, F.lit(UNKNOWN).alias("language"))
-    scored = model.transform(rows.select(F.struct(*keep).alias("keep"), letter_groups(text).alias("groups")))
+    scored = model.transform(rows.select(F.struct(*keep).alias("keep"), letter_groups(text, once=True).alias("groups")))
     sure = (F.size("groups") > 0) & (F.array_max(vector_to_array("probability")) >= MIN_PROBABILITY)
     return scored.select("keep.*", F.when(sure, F.col("best")).otherwise(UNKNOWN).alias("language"))
 
