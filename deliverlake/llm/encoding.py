@@ -223,7 +223,8 @@ def token_ids(spark: SparkSession, folder: str | None = None):
     @F.arrow_udf(ArrayType(IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
         bpe = _loaded(spec.value)
-        return pa.array([np.frombuffer(bpe.encode(t or ""), "<i4") for t in texts.to_pylist()], pa.list_(pa.int32()))
+        # One text at a time: a list of them all would double what the batch takes.
+        return pa.array([np.frombuffer(bpe.encode(t.as_py() or ""), "<i4") for t in texts], pa.list_(pa.int32()))
 
     return encoded
 

@@ -165,9 +165,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     known = halves.join(shared, "half").groupBy("text_key").agg(F.collect_set("half").alias("repeated"))
     known = firsts.join(known, "text_key").where("first_id is not null")
 
-    touched = rows.join(known, rows["doc_id"] == known["first_id"]).select(
-        "doc_id", "text_key", "text", open_windows("text", "text_key", "repeated").alias("open")
-    )
+    # Deterministic, it would run twice a row: for the filter below and again for its result, each in a Python process of its own.
+    opened = open_windows.asNondeterministic()("text", "text_key", "repeated")
+    touched = rows.join(known, rows["doc_id"] == known["first_id"]).select("doc_id", "text_key", "text", opened.alias("open"))
     touched = materialize(touched.where(F.size("open.starts") > 0), "repeats-windows")
     windows = touched.select("doc_id", "text_key", F.explode(F.arrays_zip("open.starts", "open.windows")).alias("w")).select(
         "doc_id", "text_key", F.col("w.starts").alias("start"), F.col("w.windows").alias("window")
